@@ -46,19 +46,28 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return row["v"] if row is not None else None
 
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _read_version(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        return reader.schema(schema).csv(path) if schema is not None else \
+            reader.option("inferSchema", True).csv(path)
+    return spark.read.parquet(path)
+
+
+def read_table(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """The newest committed version of a stored table, or None."""
     version = latest_version(spark, table_dir)
     if version is None:
         return None
-    return spark.read.parquet(_version_path(table_dir, version))
+    return _read_version(spark, _version_path(table_dir, version), fmt, schema)
 
 
-def write_table(df: DataFrame, table_dir: str, partition_by=None) -> DataFrame:
+def write_table(df: DataFrame, table_dir: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new version, commit it, and return the stored rows.
 
-    The returned DataFrame reads the written files, which also cuts the lineage of a
-    long plan.
+    ``fmt`` is 'parquet' or 'csv' (headed, quoted so multi-line text survives).  The
+    returned DataFrame reads the written files, which also cuts the lineage of a long
+    plan.
     """
     spark = df.sparkSession
     version = _new_version()
@@ -66,9 +75,12 @@ def write_table(df: DataFrame, table_dir: str, partition_by=None) -> DataFrame:
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = spark.read.parquet(path)
-    # The count reads only Parquet footers.
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+    else:
+        writer.parquet(path)
+    stored = _read_version(spark, path, fmt, df.schema if fmt == "csv" else None)
+    # For Parquet the count reads only the file footers.
     n = stored.count()
     commit = spark.createDataFrame(
         [(version, None, n)], _COMMIT_SCHEMA).withColumn(
