@@ -335,3 +335,48 @@ def metric_series(spark: SparkSession, source_dir: str, metric: str = "predictio
     if metrics is None:
         metrics = weekly_drift_backfill(spark, source_dir, root=root)
     return monitor.metric_series_of(metrics, metric, time_from, time_to)
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL statements of what some jobs above return, over the source tables
+# registered as views under their own names.
+
+def _split_sql(tail: str) -> str:
+    from leadtime.plans.prepare import _DELIVERY_CTES
+    return _DELIVERY_CTES + """,
+train AS (SELECT * FROM delivery WHERE purchase_dt BETWEEN DATE '2017-02-01' AND DATE '2017-04-30'),
+valid AS (SELECT * FROM delivery WHERE purchase_dt BETWEEN DATE '2017-05-01' AND DATE '2017-05-31')
+""" + tail
+
+
+MEAN_PREDICTOR_RMSE_SQL = _split_sql("""
+SELECT (SELECT avg(delivery_time) FROM train) AS train_mean, count(delivery_time) AS n_valid,
+       CASE WHEN count(delivery_time) > 0
+            THEN sqrt(avg(((SELECT avg(delivery_time) FROM train) - delivery_time) ^ 2)) END AS rmse
+FROM valid""")
+
+SELLER_PREFIX_TARGET_ENCODING_SQL = _split_sql("""
+SELECT seller_zip_code_prefix, count(*) AS n, sum(delivery_time) AS label_sum,
+       (sum(delivery_time) + 10 * (SELECT avg(delivery_time) FROM train WHERE delivery_time IS NOT NULL))
+       / (count(*) + 10) AS encoded
+FROM train WHERE delivery_time IS NOT NULL AND seller_zip_code_prefix IS NOT NULL GROUP BY 1
+UNION ALL
+SELECT NULL, 0, 0, avg(delivery_time) FROM train WHERE delivery_time IS NOT NULL""")
+
+BEST_TRIALS_SQL = """
+WITH latest AS (SELECT arg_max(experiment, started_at) AS e FROM tuning_trials),
+ranked AS (
+  SELECT row_number() OVER (ORDER BY rmse ASC NULLS LAST, trial_id) AS rank, *
+  FROM tuning_trials WHERE experiment = (SELECT e FROM latest) AND active)
+SELECT CAST(rank AS INTEGER) AS rank, experiment, trial_id, max_iter, step_size, max_depth,
+       min_instances_per_node, rmse, model_path
+FROM ranked WHERE rank <= 5"""
+
+BEST_TRIAL_PER_EXPERIMENT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY rmse ASC NULLS LAST, trial_id) AS r
+  FROM tuning_trials WHERE active)
+SELECT experiment, max(CASE WHEN r = 1 THEN trial_id END) AS trial_id,
+       max(CASE WHEN r = 1 THEN rmse END) AS rmse, count(*) AS n_active,
+       count(*) - count(rmse) AS n_failed
+FROM ranked GROUP BY experiment"""

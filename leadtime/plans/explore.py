@@ -197,3 +197,100 @@ def exploration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.join(stats, "column_name", "left").join(med, "column_name", "left").select(
         "column_name", "data_type", "non_null", "missing", "distinct_values", "row_count",
         "min", "mean", "median", "max")
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL statements of what the jobs above return, over the source tables registered
+# as views under their own names.
+
+_LABELS_SQL = """
+labels AS (
+  SELECT order_id, customer_id, order_status,
+         CAST(order_purchase_timestamp AS TIMESTAMP) AS purchased,
+         (date_diff('microsecond', CAST(order_purchase_timestamp AS TIMESTAMP),
+                    CAST(order_delivered_customer_date AS TIMESTAMP))
+          - (((date_diff('microsecond', CAST(order_purchase_timestamp AS TIMESTAMP),
+                         CAST(order_delivered_customer_date AS TIMESTAMP)) % 86400000000)
+              + 86400000000) % 86400000000)) // 86400000000 AS delivery_time
+  FROM shop_orders)"""
+
+
+def _histogram_sql(values_cte: str, bins: int) -> str:
+    return f"""WITH {values_cte},
+edges AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
+grid AS (SELECT b.range AS bin FROM edges, range(1, (CASE WHEN hi > lo THEN {bins} ELSE 1 END) + 1) b
+         WHERE lo IS NOT NULL),
+binned AS (
+  SELECT CASE WHEN hi > lo THEN least(CAST(floor((v - lo) / ((hi - lo) / {bins}.0)) AS BIGINT) + 1, {bins})
+              ELSE 1 END AS raw, v, lo, hi
+  FROM vals, edges),
+fixed AS (
+  SELECT CASE WHEN hi > lo AND raw > 1 AND v < lo + (raw - 1) * ((hi - lo) / {bins}.0) THEN raw - 1
+              WHEN hi > lo AND raw < {bins} AND v >= lo + raw * ((hi - lo) / {bins}.0) THEN raw + 1
+              ELSE raw END AS bin
+  FROM binned)
+SELECT CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN hi > lo THEN lo + (g.bin - 1) * ((hi - lo) / {bins}.0) ELSE lo END AS lower,
+       CASE WHEN hi > lo THEN lo + g.bin * ((hi - lo) / {bins}.0) ELSE lo END AS upper,
+       (SELECT count(*) FROM fixed f WHERE f.bin = g.bin) AS rows
+FROM grid g, edges"""
+
+
+DELIVERY_TIME_HISTOGRAM_SQL = _histogram_sql(
+    _LABELS_SQL + ",\nvals AS (SELECT CAST(delivery_time AS DOUBLE) AS v FROM labels WHERE delivery_time IS NOT NULL)",
+    80)
+
+ORDER_ITEM_NUMBER_HISTOGRAM_SQL = _histogram_sql(
+    "vals AS (SELECT CAST(order_item_id AS DOUBLE) AS v FROM order_items WHERE order_item_id IS NOT NULL)", 80)
+
+PRICE_HISTOGRAM_SQL = _histogram_sql(
+    _LABELS_SQL + """,
+vals AS (SELECT CAST(i.price AS DOUBLE) AS v FROM labels l JOIN order_items i ON i.order_id = l.order_id
+         WHERE l.delivery_time <= 28.5 AND l.order_status = 'delivered' AND i.order_item_id <= 1
+           AND i.price IS NOT NULL AND NOT isnan(i.price))""", 80)
+
+DELIVERY_TIME_HISTOGRAM_BY_STATUS_SQL = "WITH" + _LABELS_SQL + """,
+vals AS (SELECT order_status, CAST(delivery_time AS DOUBLE) AS v FROM labels WHERE delivery_time IS NOT NULL),
+edges AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
+statuses AS (SELECT DISTINCT order_status FROM vals),
+grid AS (SELECT s.order_status, b.range AS bin
+         FROM statuses s, edges, range(1, (CASE WHEN hi > lo THEN 30 ELSE 1 END) + 1) b),
+binned AS (
+  SELECT order_status, v, lo, hi,
+         CASE WHEN hi > lo THEN least(CAST(floor((v - lo) / ((hi - lo) / 30.0)) AS BIGINT) + 1, 30)
+              ELSE 1 END AS raw
+  FROM vals, edges),
+fixed AS (
+  SELECT order_status,
+         CASE WHEN hi > lo AND raw > 1 AND v < lo + (raw - 1) * ((hi - lo) / 30.0) THEN raw - 1
+              WHEN hi > lo AND raw < 30 AND v >= lo + raw * ((hi - lo) / 30.0) THEN raw + 1
+              ELSE raw END AS bin
+  FROM binned)
+SELECT g.order_status, CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN hi > lo THEN lo + (g.bin - 1) * ((hi - lo) / 30.0) ELSE lo END AS lower,
+       CASE WHEN hi > lo THEN lo + g.bin * ((hi - lo) / 30.0) ELSE lo END AS upper,
+       (SELECT count(*) FROM fixed f WHERE f.bin = g.bin AND f.order_status = g.order_status) AS rows
+FROM grid g, edges"""
+
+DELIVERY_TIME_OUTLIER_FENCES_SQL = "WITH" + _LABELS_SQL + """,
+q AS (SELECT quantile_cont(delivery_time, 0.25) AS q1, quantile_cont(delivery_time, 0.75) AS q3 FROM labels),
+f AS (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT q1, q3, lower_fence, upper_fence,
+       (SELECT count(*) FROM labels WHERE delivery_time < lower_fence) AS below,
+       (SELECT count(*) FROM labels WHERE delivery_time > upper_fence) AS above
+FROM f"""
+
+DELIVERY_TIME_BOX_STATS_SQL = "WITH" + _LABELS_SQL + """,
+vals AS (SELECT order_status AS grp, delivery_time AS v FROM labels WHERE delivery_time IS NOT NULL
+         UNION ALL
+         SELECT NULL AS grp, delivery_time AS v FROM labels WHERE delivery_time IS NOT NULL),
+q AS (SELECT grp, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3
+      FROM vals GROUP BY grp),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.grp AS order_status, f.n, f.q1, f.median, f.q3,
+       CAST(min(CASE WHEN v >= lo THEN v END) AS DOUBLE) AS whisker_low,
+       CAST(max(CASE WHEN v <= hi THEN v END) AS DOUBLE) AS whisker_high,
+       count(CASE WHEN v < lo OR v > hi THEN 1 END) AS outliers
+FROM f JOIN vals ON vals.grp IS NOT DISTINCT FROM f.grp
+GROUP BY f.grp, f.n, f.q1, f.median, f.q3"""

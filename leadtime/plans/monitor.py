@@ -284,3 +284,70 @@ def metric_series_of(metrics: DataFrame, metric: str, time_from=None, time_to=No
     if time_to is not None:
         rows = rows.where(ts <= F.lit(time_to).cast("timestamp_ntz"))
     return rows.select(ts.alias("time"), F.col(metric).cast("double").alias("value")).orderBy("time")
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL statements of what some jobs above return, over the source tables
+# registered as views under their own names.
+
+def _two_sample_sql(base_where: str, cur_where: str, column: str) -> str:
+    from leadtime.plans.prepare import _DELIVERY_CTES
+    return _DELIVERY_CTES + f""",
+b AS (SELECT CAST({column} AS DOUBLE) AS v FROM delivery WHERE {base_where} AND {column} IS NOT NULL),
+c AS (SELECT CAST({column} AS DOUBLE) AS v FROM delivery WHERE {cur_where} AND {column} IS NOT NULL),
+nb AS (SELECT count(*) AS n, stddev_pop(v) AS sd FROM b),
+nc AS (SELECT count(*) AS n FROM c),
+vals AS (SELECT v, sum(cb) AS cb, sum(cc) AS cc
+         FROM (SELECT v, 1 AS cb, 0 AS cc FROM b UNION ALL SELECT v, 0, 1 FROM c) GROUP BY v),
+cdf AS (SELECT v, sum(cb) OVER (ORDER BY v) * 1.0 / (SELECT n FROM nb) AS fb,
+               sum(cc) OVER (ORDER BY v) * 1.0 / (SELECT n FROM nc) AS fc,
+               lead(v) OVER (ORDER BY v) AS nv
+        FROM vals),
+stats AS (SELECT coalesce(sum(abs(fb - fc) * (nv - v)), 0.0) AS w_raw, max(abs(fb - fc)) AS d FROM cdf)"""
+
+
+LABEL_DRIFT_WASSERSTEIN_SQL = _two_sample_sql(
+    "purchase_dt < DATE '2017-05-01'", "purchase_dt >= DATE '2017-05-01'", "delivery_time") + """
+SELECT (SELECT n FROM nb) AS n_baseline, (SELECT n FROM nc) AS n_current, w_raw AS distance_raw,
+       w_raw / greatest(coalesce((SELECT sd FROM nb), 0.0), 0.001) AS distance,
+       w_raw / greatest(coalesce((SELECT sd FROM nb), 0.0), 0.001) >= 0.1 AS drifted
+FROM stats"""
+
+LABEL_DRIFT_KS_SQL = _two_sample_sql(
+    "purchase_dt < DATE '2017-05-01'", "purchase_dt >= DATE '2017-05-01'", "delivery_time") + """,
+lam AS (SELECT d, sqrt((SELECT n FROM nb) * (SELECT n FROM nc) * 1.0
+                       / ((SELECT n FROM nb) + (SELECT n FROM nc))) * d AS l FROM stats),
+p AS (SELECT d, CASE
+        WHEN l <= 0 THEN 1.0
+        WHEN l < 1 THEN 1.0 - sqrt(2 * pi()) / l
+             * (SELECT sum(exp(-((2 * j - 1) ^ 2) * pi() ^ 2 / (8 * l * l))) FROM range(1, 50) t(j))
+        ELSE 2.0 * (SELECT sum(((-1) ^ (j - 1)) * exp(-2.0 * j * j * l * l)) FROM range(1, 101) t(j))
+      END AS raw FROM lam)
+SELECT (SELECT n FROM nb) AS n_baseline, (SELECT n FROM nc) AS n_current, d AS statistic,
+       least(1.0, greatest(0.0, raw)) AS p_value, least(1.0, greatest(0.0, raw)) < 0.05 AS drifted
+FROM p"""
+
+SELLER_PREFIX_DRIFT_JS_SQL = _two_sample_sql(
+    "purchase_dt BETWEEN DATE '2017-02-01' AND DATE '2017-04-30'",
+    "purchase_dt BETWEEN DATE '2017-05-01' AND DATE '2017-05-31'", "seller_zip_code_prefix") + """,
+shares AS (SELECT cb * 1.0 / (SELECT n FROM nb) AS p, cc * 1.0 / (SELECT n FROM nc) AS q FROM vals),
+js AS (SELECT sqrt(greatest(0.0,
+          0.5 * sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END)
+        + 0.5 * sum(CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END))) AS distance,
+              count(*) AS k FROM shares)
+SELECT (SELECT n FROM nb) AS n_baseline, (SELECT n FROM nc) AS n_current, k, distance,
+       distance >= 0.1 AS drifted
+FROM js"""
+
+def _weekly_delivery_summary_sql() -> str:
+    from leadtime.plans.prepare import _DELIVERY_CTES
+    return _DELIVERY_CTES + """,
+weeks AS (
+  SELECT CAST(w AS DATE) AS week_start, CAST(w + INTERVAL 6 DAY AS DATE) AS week_end
+  FROM generate_series(DATE '2017-06-05', DATE '2017-07-31', INTERVAL 7 DAY) t(w))
+SELECT week_start, week_end, count(d.delivery_time) AS num_rows, avg(d.delivery_time) AS mean_delivery_time
+FROM weeks LEFT JOIN delivery d ON d.purchase_dt BETWEEN week_start AND week_end
+GROUP BY week_start, week_end"""
+
+
+WEEKLY_DELIVERY_SUMMARY_SQL = _weekly_delivery_summary_sql()

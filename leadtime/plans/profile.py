@@ -208,3 +208,56 @@ def validate_sources(spark: SparkSession, source_dir: str, root: str | None = No
                      .select(F.lit(name).alias("table_name"), "column_name", "problem",
                              F.col("rows").cast("bigint")))
     return _union_all(parts)
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL statements of what some jobs above return, over the source tables
+# registered as views under their own names.
+
+DISTINCT_CATEGORY_VALUES_SQL = """
+SELECT 'shop_orders' AS table_name, 'order_status' AS column_name, order_status AS value, count(*) AS rows
+FROM shop_orders GROUP BY 3
+UNION ALL SELECT 'order_payments', 'payment_type', payment_type, count(*) FROM order_payments GROUP BY 3
+UNION ALL SELECT 'sellers', 'seller_state', seller_state, count(*) FROM sellers GROUP BY 3
+UNION ALL SELECT 'shop_customers', 'customer_state', customer_state, count(*) FROM shop_customers GROUP BY 3
+UNION ALL SELECT 'products', 'product_category_name', product_category_name, count(*) FROM products GROUP BY 3"""
+
+TABLE_PREVIEW_SQL = """
+SELECT * FROM shop_orders
+ORDER BY order_id NULLS FIRST, customer_id NULLS FIRST, order_status NULLS FIRST,
+         order_purchase_timestamp NULLS FIRST, order_approved_at NULLS FIRST,
+         order_delivered_carrier_date NULLS FIRST, order_delivered_customer_date NULLS FIRST,
+         order_estimated_delivery_date NULLS FIRST
+LIMIT 5"""
+
+COORDINATE_OUTLIER_COUNTS_SQL = """
+WITH vals AS (
+  SELECT geolocation_state, 'geolocation_lat' AS column_name, geolocation_lat AS v FROM geolocation
+  UNION ALL
+  SELECT geolocation_state, 'geolocation_lng', geolocation_lng FROM geolocation),
+q AS (SELECT geolocation_state, column_name, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.75) AS q3
+      FROM vals GROUP BY 1, 2),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.geolocation_state, f.column_name, f.n, f.q1, f.q3, f.lower_fence, f.upper_fence,
+       count(CASE WHEN v < lower_fence THEN 1 END) AS below,
+       count(CASE WHEN v > upper_fence THEN 1 END) AS above
+FROM f JOIN vals USING (geolocation_state, column_name)
+GROUP BY ALL"""
+
+TIMESTAMP_SUMMARY_SQL = """
+WITH vals AS (
+  SELECT 'order_purchase_timestamp' AS column_name, TRY_CAST(order_purchase_timestamp AS TIMESTAMP) AS t FROM shop_orders
+  UNION ALL SELECT 'order_approved_at', TRY_CAST(order_approved_at AS TIMESTAMP) FROM shop_orders
+  UNION ALL SELECT 'order_delivered_carrier_date', TRY_CAST(order_delivered_carrier_date AS TIMESTAMP) FROM shop_orders
+  UNION ALL SELECT 'order_delivered_customer_date', TRY_CAST(order_delivered_customer_date AS TIMESTAMP) FROM shop_orders
+  UNION ALL SELECT 'order_estimated_delivery_date', TRY_CAST(order_estimated_delivery_date AS TIMESTAMP) FROM shop_orders),
+e AS (SELECT column_name, epoch_us(t) AS us FROM vals)
+SELECT column_name, count(us) AS n,
+       date_trunc('second', make_timestamp(CAST(floor(avg(us)) AS BIGINT))) AS mean,
+       date_trunc('second', make_timestamp(min(us))) AS min,
+       date_trunc('second', make_timestamp(CAST(floor(quantile_cont(us, 0.25)) AS BIGINT))) AS p25,
+       date_trunc('second', make_timestamp(CAST(floor(quantile_cont(us, 0.5)) AS BIGINT))) AS p50,
+       date_trunc('second', make_timestamp(CAST(floor(quantile_cont(us, 0.75)) AS BIGINT))) AS p75,
+       date_trunc('second', make_timestamp(max(us))) AS max
+FROM e GROUP BY column_name"""
