@@ -86,7 +86,12 @@ def store_root(spark: SparkSession) -> str:
 
 
 def content_key(*parts: object) -> str:
-    """A short stable key naming a stored table after the inputs it was built from."""
-    text = "|".join(os.path.abspath(p) if isinstance(p, str) and os.path.exists(p) else str(p)
-                    for p in parts)
+    """A short stable key naming a stored table after the inputs it was built from.
+
+    The library version is part of the key, so a table built by an older release is
+    never mistaken for the current build's output.
+    """
+    from leadtime import __version__
+    text = "|".join([__version__] + [os.path.abspath(p) if isinstance(p, str) and os.path.exists(p)
+                                     else str(p) for p in parts])
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]

@@ -57,10 +57,36 @@ def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
     return {t: read_source(spark, folder, t, fmt) for t in tables}
 
 
-def discover_tables(folder: str, suffix: str = ".parquet", prefix: str = "") -> list[str]:
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """Entry names of a folder on any file system Spark can read (local, HDFS, S3A...)."""
+    if _is_local(folder):
+        return sorted(os.listdir(_local(folder)))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (for example a table written as part files)."""
+    if _is_local(path):
+        return os.path.isdir(_local(path))
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def discover_tables(spark: SparkSession, folder: str, suffix: str = ".parquet", prefix: str = "") -> list[str]:
     """Table names of the files (or part-file folders) in ``folder``."""
     names = []
-    for entry in sorted(os.listdir(folder)):
+    for entry in list_folder(spark, folder):
         if entry.startswith(prefix) and entry.endswith(suffix) and not entry.startswith(("_", ".")):
             names.append(entry[len(prefix):len(entry) - len(suffix)])
     return names
@@ -76,7 +102,7 @@ def load_source_catalog(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
     row counts come from one union of per-table counts, so the driver only receives
     one small row per table.
     """
-    available = discover_tables(folder, suffix, prefix)
+    available = discover_tables(spark, folder, suffix, prefix)
     wanted = available if tables is None else [t for t in tables if t in set(available)]
     counts = []
     for name in wanted:

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from leadtime.model import jobs as model_jobs
-from leadtime.plans import explore, monitor, profile
+from leadtime.plans import explore, kpis, monitor, profile
 
 CASES = [
     (explore.delivery_time_histogram, explore.DELIVERY_TIME_HISTOGRAM_SQL),
@@ -27,6 +27,8 @@ CASES = [
     (model_jobs.seller_prefix_target_encoding, model_jobs.SELLER_PREFIX_TARGET_ENCODING_SQL),
     (model_jobs.best_trials, model_jobs.BEST_TRIALS_SQL),
     (model_jobs.best_trial_per_experiment, model_jobs.BEST_TRIAL_PER_EXPERIMENT_SQL),
+    (kpis.seller_delivery_ranking, kpis.SELLER_DELIVERY_RANKING_SQL),
+    (kpis.late_delivery_share_by_week, kpis.LATE_DELIVERY_SHARE_BY_WEEK_SQL),
 ]
 
 
