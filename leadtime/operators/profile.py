@@ -44,28 +44,13 @@ def _wide_to_long(wide: DataFrame, entries: list[Column]) -> DataFrame:
     return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def null_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: table_name, column_name, data_type, non_null, missing, row_count."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(_present(df, f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)]
-    wide = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"),
-                        F.lit(f.name).alias("column_name"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"_nn{i}").cast("bigint").alias("non_null"),
-                        (F.col("_rows") - F.col(f"_nn{i}")).cast("bigint").alias("missing"),
-                        F.col("_rows").cast("bigint").alias("row_count"))
-               for i, f in enumerate(fields)]
-    return _wide_to_long(wide, entries)
-
-
-def present_cells(df: DataFrame, table_name: str) -> DataFrame:
-    """Unpivot the present cells into (table_name, column_name, value as text) rows."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                 F.when(_present(df, f.name), F.col(f.name).cast("string")).alias("value"))
-        for f in df.schema.fields])).alias("r")).select("r.*").where(F.col("value").isNotNull())
+def profile_cells(df: DataFrame, table_name: str) -> DataFrame:
+    """Unpivot every cell into (table_name, column_name, value) rows; ``value`` is the
+    cell as text, or NULL when the cell is missing (NULL, or NaN in floating columns)."""
+    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                        F.when(_present(df, f.name), F.col(f.name).cast("string")).alias("value"))
+               for f in df.schema.fields]
+    return df.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
 def profile_tables(tables: dict[str, DataFrame], distinct: str = "exact",
@@ -73,32 +58,42 @@ def profile_tables(tables: dict[str, DataFrame], distinct: str = "exact",
     """Per (table, column): data_type, non_null, missing, distinct_values, row_count.
 
     ``distinct`` is 'exact', 'approx' (HyperLogLog++ with relative standard deviation
-    ``rsd``) or 'none'.  Null counts are one narrow aggregate per table.  Distinct counts
-    unpivot the present cells of all tables into (table, column, value) rows and
-    aggregate them once, grouped by (table, column): each column gets its own small
-    buffer, whereas one wide row with a sketch per column would make the aggregation
-    buffer, and its generated code, grow with the column count.  Exact counts are two
-    map-side-combined aggregations: (table, column, value), then (table, column).
+    ``rsd``) or 'none'.  The cells of all tables are unpivoted into one long table of
+    (table, column, value) rows and aggregated once, grouped by (table, column), so
+    each column gets its own small buffer (one wide row with a sketch per column would
+    make the aggregation buffer, and its generated code, grow with the column count).
+    Exact counts first reduce to distinct (table, column, value) rows, combined
+    map-side, so repeated values shrink before the shuffle.  Columns of empty tables
+    keep a row of zeros.
     """
-    parts = [null_counts(df, name) for name, df in tables.items()]
-    out = parts[0]
+    spark = next(iter(tables.values())).sparkSession
+    parts = [profile_cells(df, name) for name, df in tables.items()]
+    cells = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    if distinct == "none":
-        return out
-    cell_parts = [present_cells(df, name) for name, df in tables.items()]
-    cells = cell_parts[0]
-    for p in cell_parts[1:]:
         cells = cells.unionByName(p)
     key = ["table_name", "column_name"]
     if distinct == "exact":
-        counts = cells.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_values"))
+        per_value = cells.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_n"))
+        counts = per_value.groupBy(*key).agg(
+            F.sum("_n").alias("row_count"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))).alias("non_null"),
+            F.count("value").alias("distinct_values"))
     else:
-        counts = cells.groupBy(*key).agg(F.approx_count_distinct("value", rsd).alias("distinct_values"))
-    return out.join(counts, key, "left").select(
-        *key, "data_type", "non_null", "missing",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        "row_count")
+        aggs = [F.count(F.lit(1)).alias("row_count"), F.count("value").alias("non_null")]
+        if distinct == "approx":
+            aggs.append(F.approx_count_distinct("value", rsd).alias("distinct_values"))
+        counts = cells.groupBy(*key).agg(*aggs)
+    catalog = spark.createDataFrame(
+        [(name, i, f.name, f.dataType.simpleString())
+         for name, df in tables.items() for i, f in enumerate(df.schema.fields)],
+        "table_name string, _pos int, column_name string, data_type string")
+    row_count = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
+    non_null = F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint")
+    cols = [*key, "data_type", non_null.alias("non_null"), (row_count - non_null).alias("missing")]
+    if distinct != "none":
+        cols.append(F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"))
+    cols.append(row_count.alias("row_count"))
+    return catalog.join(counts, key, "left").select(*cols)
 
 
 def profile_counts(df: DataFrame, table_name: str | None = None, distinct: str = "exact",

@@ -48,6 +48,13 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+# Optional session setting naming the folder for stored tables; it can be changed on a
+# running session, unlike ``spark.checkpoint.dir``.
+STORE_ROOT_CONF = "spark.leadtime.store.root"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -57,19 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(for example an object-store or HDFS path) before running jobs")
-        root = tempfile.mkdtemp(prefix="leadtime-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "(for example an object-store or HDFS path) before running jobs")
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="leadtime-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -81,8 +85,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Default folder for stored tables (delivery table, splits, logs, models)."""
-    return ensure_checkpoint_dir(spark) + "/leadtime-store"
+    """Default folder for stored tables (delivery table, splits, logs, models).
+
+    ``spark.leadtime.store.root`` when set, else ``leadtime-store`` inside the shared
+    checkpoint folder.
+    """
+    root = ensure_checkpoint_dir(spark)
+    configured = spark.conf.get(STORE_ROOT_CONF, None)
+    return configured.rstrip("/") if configured else root + "/leadtime-store"
 
 
 def content_key(*parts: object) -> str:

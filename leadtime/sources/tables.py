@@ -53,8 +53,8 @@ def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parque
 
 
 def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
-                 fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {t: read_source(spark, folder, t, fmt) for t in tables}
+                 fmt: str = "parquet", with_file_order: bool = False) -> dict[str, DataFrame]:
+    return {t: read_source(spark, folder, t, fmt, with_file_order) for t in tables}
 
 
 def _is_local(path: str) -> bool:

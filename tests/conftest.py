@@ -32,9 +32,9 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    # Tests get their own shared folder only when the environment names none.
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    # Tests keep their stored tables apart from other runs' tables.
+    from leadtime.session import STORE_ROOT_CONF, ensure_checkpoint_dir
+    session.conf.set(STORE_ROOT_CONF, f"{ensure_checkpoint_dir(session)}/tests-{os.path.basename(scratch)}")
     yield session
     session.stop()
 
