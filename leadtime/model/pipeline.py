@@ -27,8 +27,10 @@ from leadtime.sources.schemas import CATEGORICAL_FEATURES, LABEL, NUMERICAL_FEAT
 
 FEATURES = (*CATEGORICAL_FEATURES, *NUMERICAL_FEATURES)
 
-# Parameters of a fit when the caller gives none.
-DEFAULT_PARAMS = {"max_iter": 50, "step_size": 0.1, "max_depth": 5, "min_instances_per_node": 1}
+# Parameters of a fit when the caller gives none: shallow trees, at least ten rows per
+# leaf and a small step, because the three features carry little signal and deeper
+# trees fit noise in small training sets.
+DEFAULT_PARAMS = {"max_iter": 50, "step_size": 0.05, "max_depth": 3, "min_instances_per_node": 10}
 DEFAULT_SMOOTHING = 10.0
 
 
