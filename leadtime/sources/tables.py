@@ -19,17 +19,26 @@ def source_path(folder: str, table: str, suffix: str = ".parquet", prefix: str =
     return f"{folder.rstrip('/')}/{prefix}{table}{suffix}"
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None, date_column: str | None = None,
+             start=None, end=None) -> DataFrame:
     """Headed CSV; quoted fields may hold line breaks and doubled quotes.
 
     With a schema no inference pass is made; without one types are inferred, as for an
-    unknown export.
+    unknown export.  With ``date_column`` and both bounds, rows whose time falls outside
+    [start 00:00:00, end 00:00:00) are dropped (NULL times stay), as the preparation
+    window does.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE"))
     if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+        df = reader.schema(schema).csv(path)
+    else:
+        df = reader.option("inferSchema", True).csv(path)
+    if date_column is not None and start is not None and end is not None:
+        from leadtime.functions.columns import parse_timestamp
+        from leadtime.operators.filters import date_range_filter
+        df = date_range_filter(df, parse_timestamp(F.col(date_column).cast("string")), start, end)
+    return df
 
 
 def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet",
