@@ -164,12 +164,10 @@ def numeric_summary(tables: dict[str, DataFrame]) -> DataFrame:
         long = long.unionByName(p)
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     by = ["table_name", "column_name"]
-    basic = long.groupBy(*by).agg(F.min("value").alias("min"), F.avg("value").alias("mean"),
-                                  F.max("value").alias("max"))
-    med = exact_quantiles(long, "value", {"median": 0.5}, by).select(*by, "median")
+    stats = exact_quantiles(long, "value", {"median": 0.5}, by, extra_aggs={
+        "min": F.min("_v"), "mean": F.avg("_v"), "max": F.max("_v")})
     names = spark.createDataFrame(catalog, "table_name string, column_name string")
-    return names.join(basic, by, "left").join(med, by, "left").select(
-        *by, "min", "mean", "median", "max")
+    return names.join(stats, by, "left").select(*by, "min", "mean", "median", "max")
 
 
 def missing_cells(df: DataFrame, table_name: str) -> DataFrame:

@@ -53,24 +53,29 @@ def _ranks(n: Column, p: float) -> tuple[Column, Column]:
 
 
 def exact_quantiles(df: DataFrame, value, probs: dict[str, float], by=(),
-                    small_domain: bool = False, accuracy: int = 10_000) -> DataFrame:
+                    small_domain: bool = False, accuracy: int = 10_000,
+                    extra_aggs: dict | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group holding at least one non-NULL, non-NaN value: the ``by``
     columns, ``n`` (the value count) and one DOUBLE column per entry of ``probs``.
+    ``extra_aggs`` maps output names to aggregate functions of the column ``_v`` (the
+    cleaned value), computed in the same grouped pass, for example
+    ``{"mean": F.avg("_v")}``.
     """
     by = list(by)
     names = list(probs)
+    extra = [agg.alias(name) for name, agg in (extra_aggs or {}).items()]
     vals = _clean(df, value, by)
     if small_domain:
         aggs = [F.count(F.lit(1)).alias("n")] + [
             F.percentile("_v", F.lit(probs[k])).alias(k) for k in names]
-        return vals.groupBy(*by).agg(*aggs)
-    return _bracketed_quantiles(vals, probs, by, accuracy)
+        return vals.groupBy(*by).agg(*aggs, *extra)
+    return _bracketed_quantiles(vals, probs, by, accuracy, extra)
 
 
 def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str],
-                         accuracy: int) -> DataFrame:
+                         accuracy: int, extra: list | None = None) -> DataFrame:
     names = list(probs)
     delta = 3.0 / accuracy
     key = by if by else ["_g"]
@@ -81,9 +86,12 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
 
     lo_p = [max(0.0, probs[k] - delta) for k in names]
     hi_p = [min(1.0, probs[k] + delta) for k in names]
-    stats = vals.groupBy(*key).agg(
+    raw_stats = vals.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_a"))
+        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_a"),
+        *(extra or []))
+    extra_names = [c for c in raw_stats.columns if c not in (*key, "n", "_a")]
+    stats = raw_stats
     bracket_cols = []
     for i, k in enumerate(names):
         r1, r2 = _ranks(F.col("n"), probs[k])
@@ -132,6 +140,8 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("t") == i, _interpolate(F.col("n"), probs[k], F.col("x1"), F.col("x2"))))
           .alias(k) for i, k in enumerate(names)])
+    if extra_names:
+        out = out.join(raw_stats.select(*key, *extra_names), key)
     if not by:
         out = out.drop("_g")
     return out

@@ -191,10 +191,9 @@ def exploration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     numeric = [f.name for f in explore.schema.fields
                if f.dataType.simpleString() in ("int", "bigint", "double")]
     long = long_values(explore, numeric).where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(F.min("value").alias("min"), F.avg("value").alias("mean"),
-                                            F.max("value").alias("max"))
-    med = exact_quantiles(long, "value", {"median": 0.5}, ["column_name"]).select("column_name", "median")
-    return counts.join(stats, "column_name", "left").join(med, "column_name", "left").select(
+    stats = exact_quantiles(long, "value", {"median": 0.5}, ["column_name"], extra_aggs={
+        "min": F.min("_v"), "mean": F.avg("_v"), "max": F.max("_v")}).drop("n")
+    return counts.join(stats, "column_name", "left").select(
         "column_name", "data_type", "non_null", "missing", "distinct_values", "row_count",
         "min", "mean", "median", "max")
 

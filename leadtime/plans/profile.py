@@ -98,12 +98,10 @@ def timestamp_summary(spark: SparkSession, source_dir: str,
     orders = read_source(spark, source_dir, "shop_orders")
     micros = orders.select(*[wall_clock_micros(parse_timestamp(c)).alias(c) for c in columns])
     long = long_values(micros, list(columns), value_type="double").where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    qs = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"])
+    qs = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"],
+                         extra_aggs={"mean": F.avg("_v"), "min": F.min("_v"), "max": F.max("_v")})
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    joined = names.join(stats, "column_name", "left").join(qs.drop("n"), "column_name", "left")
+    joined = names.join(qs, "column_name", "left")
     return joined.select(
         "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         *[_micros_to_ntz(F.col(c)).alias(c) for c in ("mean", "min", "p25", "p50", "p75", "max")])
