@@ -134,3 +134,23 @@ def test_centroid_and_first_point(spark):
     assert zip_centroids(df).first()["lat"] == 1.0
     first = zip_first_points(df).first()
     assert first["geolocation_lat"] == 0.0 and first["geolocation_city"] == "a"
+
+
+def test_scheduled_refresh_commits_new_versions(spark, sf001, scratch_root):
+    import os
+    import time
+
+    from leadtime.sources import store
+
+    table_dir = P.delivery_table_dir(spark, sf001, P.D.PREPARE_START, P.D.PREPARE_END,
+                                     P.D.LABEL_QUANTILE, scratch_root)
+    query = P.schedule_refresh(spark, sf001, os.path.join(scratch_root, "schedule-checkpoint"),
+                               interval="1 second", root=scratch_root)
+    try:
+        deadline = time.time() + 120
+        while store.latest_version(spark, table_dir) is None and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert store.latest_version(spark, table_dir) is not None
+    assert store.read_table(spark, table_dir).count() == P.build_delivery_dataset(spark, sf001).count()
