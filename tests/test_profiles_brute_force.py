@@ -146,3 +146,52 @@ def test_exploration_dataset(spark, folder):
     counts = {r.stage: r.row_count for r in explore.exploration_stage_counts(spark, folder).collect()}
     assert counts["join_geolocation"] == len(expected)
     assert counts["first_lines"] == int((items.order_item_id <= 1).sum())
+
+
+def _box(values):
+    vals = sorted(values)
+    q1, med, q3 = (float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75))
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = [v for v in vals if lo <= v <= hi]
+    return {"n": len(vals), "q1": q1, "median": med, "q3": q3, "lower_fence": lo, "upper_fence": hi,
+            "whisker_low": min(inside), "whisker_high": max(inside),
+            "below": sum(v < lo for v in vals), "above": sum(v > hi for v in vals),
+            "mean": sum(vals) / len(vals)}
+
+
+def test_exploration_summaries(spark, folder):
+    rows = [r.asDict() for r in explore.build_exploration_dataset(spark, folder).collect()]
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["purchase_weekday_name"], []).append(r["delivery_time"])
+    got = {r.purchase_weekday_name: r for r in explore.delivery_time_by_weekday(spark, folder).collect()}
+    assert set(got) == set(by_day)
+    for day, vals in by_day.items():
+        e = _box(vals)
+        g = got[day]
+        assert (g.n, g.outliers) == (e["n"], e["below"] + e["above"])
+        for k in ("mean", "q1", "median", "q3", "whisker_low", "whisker_high"):
+            assert g[k] == pytest.approx(e[k]), (day, k)
+    report = {r.column_name: r for r in explore.exploration_outlier_report(spark, folder).collect()}
+    for col in ("delivery_time", "price", "customer_lat", "customer_lng"):
+        e = _box([r[col] for r in rows if r[col] is not None])
+        g = report[col]
+        for k in ("q1", "q3", "lower_fence", "upper_fence", "below", "above"):
+            assert g[k] == pytest.approx(e[k]), (col, k)
+    prof = {r.column_name: r for r in explore.exploration_profile(spark, folder).collect()}
+    assert prof["price"].median == pytest.approx(float(np.quantile([r["price"] for r in rows], 0.5)))
+    assert prof["order_id"].distinct_values == len({r["order_id"] for r in rows})
+    assert all(p.row_count == len(rows) for p in prof.values())
+
+
+def test_approx_box_stats_ranks(spark, sf01):
+    geo = _frame(sf01, "geolocation")
+    got = profile.approx_box_stats(spark, sf01).collect()
+    groups = {k: g for k, g in geo.groupby("geolocation_zip_code_prefix")}
+    for r in got:
+        vals = sorted(groups[r.geolocation_zip_code_prefix][r.column_name])
+        n = len(vals)
+        assert r.n == n
+        for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
