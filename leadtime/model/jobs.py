@@ -112,9 +112,15 @@ def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str =
 
     def run(i_params):
         i, params = i_params
-        model = mp.delivery_pipeline(params, seed=seed).fit(rows)
-        rmse = rmse_of(model.transform(valid)).first()["rmse"]
-        path = ms.save(model, "trial_models", f"{experiment}/{first_id + i}")
+        path = ms.new_model_path("trial_models", f"{experiment}/{first_id + i}")
+        try:
+            model = mp.delivery_pipeline(params, seed=seed).fit(rows)
+            rmse = rmse_of(model.transform(valid)).first()["rmse"]
+            model.write().save(path)
+        except Exception:
+            # A trial that cannot be fitted or saved stays in the log as failed
+            # (NULL rmse), so one bad trial does not lose the others.
+            rmse = None
         return (experiment, first_id + i, int(params["max_iter"]), float(params["step_size"]),
                 int(params["max_depth"]), int(params["min_instances_per_node"]),
                 float(rmse) if rmse is not None else None, path, True)

@@ -13,8 +13,10 @@ one aggregation buffer.  That is fine for a small value domain, such as whole da
 2. in the same scan, ``percentile_approx`` brackets each target rank between two
    values a few ``1/accuracy`` quantiles apart;
 3. one aggregate over the reduced table counts the values below and inside each
-   bracket, which proves the bracket holds the target ranks (a group whose bracket
-   fails the check falls back to its whole value range, so results stay exact);
+   bracket, which proves the bracket holds the target ranks.  A group whose bracket
+   fails the check falls back to its whole value range, so results stay exact; with
+   rank error at most n / accuracy and brackets 3 / accuracy wide, that can only
+   happen for groups of fewer than about accuracy / 2 values, which are cheap to rank;
 4. only the values inside the brackets are ranked with a window, partitioned by
    (group, target), so each window holds about ``6 n / accuracy`` values instead of a
    whole group.
