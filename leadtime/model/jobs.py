@@ -95,7 +95,7 @@ def draw_trials(n: int, seed: int = D.SEED, space=SEARCH_SPACE) -> list[dict]:
 
 def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str = D.EXPERIMENT_NAME,
                         trials: int = 15, seed: int = D.SEED, parallelism: int = 8,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, space=SEARCH_SPACE) -> DataFrame:
     """Fit ``trials`` seeded parameter sets on the training rows, score each on the
     validation rows, save every model and append every trial to the trial log.
 
@@ -108,7 +108,7 @@ def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str =
     rows = mp.training_frame(train, mp.FEATURES).persist()
     rows.count()
     first_id = ms.next_trial_id()
-    grid = draw_trials(trials, seed)
+    grid = draw_trials(trials, seed, space)
 
     def run(i_params):
         i, params = i_params

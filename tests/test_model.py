@@ -113,3 +113,20 @@ def test_publish_versions_and_batch_scoring(spark, sf01, scratch_root, fitted):
     assert scored.columns == ["seller_zip_code_prefix", "customer_lat", "customer_lng", "prediction"]
     assert scored.count() == valid.count()
     assert scored.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
+
+
+def test_search_logs_trials_and_publishes_the_winner(spark, sf01, scratch_root):
+    space = {"max_iter": [3, 4], "step_size": (0.05, 0.2), "max_depth": [2, 3], "min_instances_per_node": [1, 5]}
+    log = jobs.tune_delivery_model(spark, sf01, "small-search", trials=3, root=scratch_root,
+                                   parallelism=3, space=space).collect()
+    assert len({r.trial_id for r in log}) == 3 and all(r.active for r in log)
+    _, valid = train_valid_tables(spark, sf01)
+    for r in log:
+        assert r.max_iter in (3, 4) and 0.05 <= r.step_size <= 0.2 and r.max_depth in (2, 3)
+        saved = PipelineModel.load(r.model_path)
+        assert jobs.rmse_of(saved.transform(valid)).first()["rmse"] == pytest.approx(r.rmse)
+    store = jobs.model_store(spark, sf01, scratch_root)
+    assert store.trials().where("experiment = 'small-search'").count() == 3
+    published = jobs._register(spark, sf01, store.trials(), "small-search", "small", scratch_root).first()
+    best = min(log, key=lambda r: (r.rmse, r.trial_id))
+    assert (published.trial_id, published.version) == (best.trial_id, 1)
