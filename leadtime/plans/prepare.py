@@ -157,10 +157,20 @@ def prepare_delivery_dataset(spark: SparkSession, source_dir: str, start=D.PREPA
     """
     table_dir = delivery_table_dir(spark, source_dir, start, end, q, root)
     return store.read_or_build(
-        spark, table_dir, lambda: build_delivery_dataset(spark, source_dir, start, end, q),
+        spark, table_dir, lambda: _date_ordered(build_delivery_dataset(spark, source_dir, start, end, q)),
         overwrite=overwrite)
 
 
+def _date_ordered(df: DataFrame) -> DataFrame:
+    """Rows sorted by purchase date within each write task (no shuffle).
+
+    Readers filter the stored table by purchase-date ranges (splits, backfill weeks);
+    with each file's row groups in date order, Parquet min/max statistics let those
+    pushed-down filters skip row groups instead of decoding them.
+    """
+    return df.sortWithinPartitions("purchase_dt")
+
+
 # ------------------------------------------------------------------ the split
 
 def split_rows(delivery: DataFrame, train=(D.TRAIN_START, D.TRAIN_END),
@@ -192,7 +202,7 @@ def train_valid_tables(spark: SparkSession, source_dir: str, start=D.PREPARE_STA
             return tr, va
     delivery = prepare_delivery_dataset(spark, source_dir, start, end, q, root, overwrite)
     tr, va = split_rows(delivery, train, valid)
-    return store.write_table(tr, train_dir), store.write_table(va, valid_dir)
+    return store.write_table(_date_ordered(tr), train_dir), store.write_table(_date_ordered(va), valid_dir)
 
 
 def _labelled_union(tr: DataFrame, va: DataFrame) -> DataFrame:
@@ -235,10 +245,12 @@ def refresh_delivery_datasets(spark: SparkSession, source_dir: str, start=D.PREP
     previous tables readable.  Returns the new training and validation rows.
     """
     table_dir = delivery_table_dir(spark, source_dir, start, end, q, root)
-    delivery = store.write_table(build_delivery_dataset(spark, source_dir, start, end, q), table_dir)
+    delivery = store.write_table(_date_ordered(build_delivery_dataset(spark, source_dir, start, end, q)),
+                                 table_dir)
     train_dir, valid_dir = _split_dirs(spark, source_dir, start, end, q, train, valid, root)
     tr, va = split_rows(delivery, train, valid)
-    return _labelled_union(store.write_table(tr, train_dir), store.write_table(va, valid_dir))
+    return _labelled_union(store.write_table(_date_ordered(tr), train_dir),
+                           store.write_table(_date_ordered(va), valid_dir))
 
 
 def schedule_refresh(spark: SparkSession, source_dir: str, checkpoint_dir: str,
