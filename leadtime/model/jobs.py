@@ -318,6 +318,26 @@ def weekly_prediction_summary(spark: SparkSession, source_dir: str, start=D.BACK
         "mean_prediction")
 
 
+def prediction_error_by_week(spark: SparkSession, source_dir: str, start=D.BACKFILL_START,
+                             end=D.BACKFILL_END, model_name: str = D.MODEL_NAME,
+                             root: str | None = None) -> DataFrame:
+    """Weekly error of the published model on rows whose delivery is known: labelled
+    rows, RMSE and mean error (prediction minus label) per backfill week, empty weeks
+    included.  Unlike the drift metrics it uses the labels, so it shows whether the
+    model got worse, not only whether its inputs moved."""
+    model = published_model(spark, source_dir, model_name, root)
+    weeks = week_calendar(spark, start, end)
+    scored = model.transform(prepare_delivery_dataset(spark, source_dir))
+    rows = monitor._in_weeks(scored, weeks).where(F.col(LABEL).isNotNull())
+    err = F.col("prediction") - F.col(LABEL)
+    agg = rows.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("labelled_rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("mean_error"))
+    return weeks.join(agg, "week_start", "left").select(
+        "week_start", "week_end", F.coalesce("labelled_rows", F.lit(0)).cast("bigint").alias("labelled_rows"),
+        "rmse", "mean_error")
+
+
 def weekly_drift_backfill(spark: SparkSession, source_dir: str, start=D.BACKFILL_START,
                           end=D.BACKFILL_END, model_name: str = D.MODEL_NAME, root: str | None = None,
                           jdbc_url: str | None = None) -> DataFrame:

@@ -130,3 +130,20 @@ def test_search_logs_trials_and_publishes_the_winner(spark, sf01, scratch_root):
     published = jobs._register(spark, sf01, store.trials(), "small-search", "small", scratch_root).first()
     best = min(log, key=lambda r: (r.rmse, r.trial_id))
     assert (published.trial_id, published.version) == (best.trial_id, 1)
+
+
+def test_prediction_error_by_week_matches_scored_rows(spark, sf01, scratch_root):
+    weekly = {r.week_start: r for r in jobs.prediction_error_by_week(spark, sf01, root=scratch_root).collect()}
+    assert len(weekly) == 9
+    model = jobs.published_model(spark, sf01, root=scratch_root)
+    from leadtime.plans.prepare import prepare_delivery_dataset
+    rows = mp.score(model, prepare_delivery_dataset(spark, sf01), keep=("delivery_time", "purchase_dt")).collect()
+    for week, r in weekly.items():
+        errs = [x.prediction - x.delivery_time for x in rows
+                if week <= x.purchase_dt <= week + dt.timedelta(days=6)]
+        assert r.labelled_rows == len(errs)
+        if errs:
+            assert r.rmse == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)))
+            assert r.mean_error == pytest.approx(sum(errs) / len(errs))
+        else:
+            assert r.rmse is None
