@@ -310,7 +310,7 @@ def weekly_prediction_summary(spark: SparkSession, source_dir: str, start=D.BACK
     """Rows and mean predicted delivery days per backfill week, empty weeks included."""
     model = published_model(spark, source_dir, model_name, root)
     weeks = week_calendar(spark, start, end)
-    rows = monitor._in_weeks(model.transform(prepare_delivery_dataset(spark, source_dir)), weeks)
+    rows = monitor.in_weeks(model.transform(prepare_delivery_dataset(spark, source_dir)), weeks)
     agg = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("num_rows"),
                                          F.avg("prediction").alias("mean_prediction"))
     return weeks.join(agg, "week_start", "left").select(
@@ -328,7 +328,7 @@ def prediction_error_by_week(spark: SparkSession, source_dir: str, start=D.BACKF
     model = published_model(spark, source_dir, model_name, root)
     weeks = week_calendar(spark, start, end)
     scored = model.transform(prepare_delivery_dataset(spark, source_dir))
-    rows = monitor._in_weeks(scored, weeks).where(F.col(LABEL).isNotNull())
+    rows = monitor.in_weeks(scored, weeks).where(F.col(LABEL).isNotNull())
     err = F.col("prediction") - F.col(LABEL)
     agg = rows.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("labelled_rows"), F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -368,8 +368,8 @@ def metric_series(spark: SparkSession, source_dir: str, metric: str = "predictio
 # registered as views under their own names.
 
 def _split_sql(tail: str) -> str:
-    from leadtime.plans.prepare import _DELIVERY_CTES
-    return _DELIVERY_CTES + """,
+    from leadtime.plans.prepare import DELIVERY_CTES_SQL
+    return DELIVERY_CTES_SQL + """,
 train AS (SELECT * FROM delivery WHERE purchase_dt BETWEEN DATE '2017-02-01' AND DATE '2017-04-30'),
 valid AS (SELECT * FROM delivery WHERE purchase_dt BETWEEN DATE '2017-05-01' AND DATE '2017-05-31')
 """ + tail

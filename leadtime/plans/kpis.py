@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadtime.functions.calendar import monday_of
 from leadtime.functions.columns import parse_timestamp
 from leadtime.operators.quantiles import exact_quantiles
-from leadtime.plans.prepare import _DELIVERY_CTES, label_orders, prepare_delivery_dataset
+from leadtime.plans.prepare import DELIVERY_CTES_SQL, label_orders, prepare_delivery_dataset
 from leadtime.sources.tables import read_source
 
 
@@ -52,7 +52,7 @@ def late_delivery_share_by_week(spark: SparkSession, source_dir: str) -> DataFra
 
 # ------------------------------------------------------------ reference SQL
 
-SELLER_DELIVERY_RANKING_SQL = _DELIVERY_CTES + """
+SELLER_DELIVERY_RANKING_SQL = DELIVERY_CTES_SQL + """
 SELECT seller_zip_code_prefix, count(*) AS rows, avg(delivery_time) AS mean_days,
        quantile_cont(delivery_time, 0.5) AS median_days, quantile_cont(delivery_time, 0.9) AS p90_days
 FROM delivery WHERE delivery_time IS NOT NULL GROUP BY 1"""

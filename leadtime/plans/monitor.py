@@ -131,7 +131,7 @@ def _weeks(spark: SparkSession, start: str, end: str) -> DataFrame:
     return week_calendar(spark, start, end)
 
 
-def _in_weeks(rows: DataFrame, weeks: DataFrame, date_col: str = "purchase_dt") -> DataFrame:
+def in_weeks(rows: DataFrame, weeks: DataFrame, date_col: str = "purchase_dt") -> DataFrame:
     """Rows keyed by the Monday of their week, restricted to the calendar's weeks.
 
     The calendar has one row per week of a parameter range, so broadcasting it is safe.
@@ -144,7 +144,7 @@ def weekly_delivery_summary(spark: SparkSession, source_dir: str, start=D.BACKFI
                             end=D.BACKFILL_END) -> DataFrame:
     """Rows and mean delivery days per backfill week, empty weeks included."""
     weeks = _weeks(spark, start, end)
-    rows = _in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
+    rows = in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
     agg = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("num_rows"),
                                          F.avg("delivery_time").alias("mean_delivery_time"))
     return weeks.join(agg, "week_start", "left").select(
@@ -157,7 +157,7 @@ def weekly_feature_drift(spark: SparkSession, source_dir: str, start=D.BACKFILL_
     """Week-by-week drift of each monitored feature against the validation baseline."""
     weeks = _weeks(spark, start, end)
     _, valid = train_valid_tables(spark, source_dir)
-    rows = _in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
+    rows = in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
     r = drift_report(to_long(valid, FEATURES), to_long(rows, FEATURES, ["week_start"]),
                      by=["week_start"], categorical=CATEGORICAL)
     grid = weeks.select("week_start", "timestamp", F.explode(F.array(*[F.lit(c) for c in FEATURES]))
@@ -222,7 +222,7 @@ def weekly_metrics(spark: SparkSession, baseline: DataFrame, history: DataFrame,
     One row per calendar week, stamped with the week's Sunday at 00:00:00.
     """
     lo, hi = prediction_range
-    rows = _in_weeks(history, weeks)
+    rows = in_weeks(history, weeks)
     drift = weekly_drift(baseline, rows)
     quality = weekly_quality(rows, list(DELIVERY_COLUMNS) + ["prediction"], lo, hi)
     baseline_share = baseline.agg(share_in_range(lo, hi)).scalar()
@@ -291,8 +291,8 @@ def metric_series_of(metrics: DataFrame, metric: str, time_from=None, time_to=No
 # registered as views under their own names.
 
 def _two_sample_sql(base_where: str, cur_where: str, column: str) -> str:
-    from leadtime.plans.prepare import _DELIVERY_CTES
-    return _DELIVERY_CTES + f""",
+    from leadtime.plans.prepare import DELIVERY_CTES_SQL
+    return DELIVERY_CTES_SQL + f""",
 b AS (SELECT CAST({column} AS DOUBLE) AS v FROM delivery WHERE {base_where} AND {column} IS NOT NULL),
 c AS (SELECT CAST({column} AS DOUBLE) AS v FROM delivery WHERE {cur_where} AND {column} IS NOT NULL),
 nb AS (SELECT count(*) AS n, stddev_pop(v) AS sd FROM b),
@@ -340,8 +340,8 @@ SELECT (SELECT n FROM nb) AS n_baseline, (SELECT n FROM nc) AS n_current, k, dis
 FROM js"""
 
 def _weekly_delivery_summary_sql() -> str:
-    from leadtime.plans.prepare import _DELIVERY_CTES
-    return _DELIVERY_CTES + """,
+    from leadtime.plans.prepare import DELIVERY_CTES_SQL
+    return DELIVERY_CTES_SQL + """,
 weeks AS (
   SELECT CAST(w AS DATE) AS week_start, CAST(w + INTERVAL 6 DAY AS DATE) AS week_end
   FROM generate_series(DATE '2017-06-05', DATE '2017-07-31', INTERVAL 7 DAY) t(w))

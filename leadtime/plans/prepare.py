@@ -382,7 +382,7 @@ labelled AS (
 ORDER_DELIVERY_LABELS_SQL = "WITH" + _LABELLED_ORDERS_SQL + """
 SELECT order_id, purchased, delivered, purchase_dt, delivery_time FROM labelled"""
 
-_DELIVERY_CTES = "WITH" + _LABELLED_ORDERS_SQL + """,
+DELIVERY_CTES_SQL = "WITH" + _LABELLED_ORDERS_SQL + """,
 win AS (SELECT * FROM labelled
         WHERE purchased IS NULL
            OR (purchased >= TIMESTAMP '2017-02-01 00:00:00' AND purchased < TIMESTAMP '2017-07-30 00:00:00')),
@@ -400,19 +400,19 @@ delivery AS (
   JOIN shop_customers cu ON cu.customer_id = k.customer_id
   JOIN centroid c ON c.prefix = cu.customer_zip_code_prefix)"""
 
-DELIVERY_DATASET_SQL = _DELIVERY_CTES + "\nSELECT * FROM delivery"
+DELIVERY_DATASET_SQL = DELIVERY_CTES_SQL + "\nSELECT * FROM delivery"
 
-DELIVERY_TIME_THRESHOLD_SQL = _DELIVERY_CTES + """
+DELIVERY_TIME_THRESHOLD_SQL = DELIVERY_CTES_SQL + """
 SELECT CAST(0.95 AS DOUBLE) AS q, CAST(threshold AS DOUBLE) AS threshold, n AS n_values FROM thr"""
 
-SPLIT_TRAIN_VALID_SQL = _DELIVERY_CTES + """
+SPLIT_TRAIN_VALID_SQL = DELIVERY_CTES_SQL + """
 SELECT 'train' AS split, * FROM delivery
 WHERE purchase_dt BETWEEN DATE '2017-02-01' AND DATE '2017-04-30'
 UNION ALL
 SELECT 'valid' AS split, * FROM delivery
 WHERE purchase_dt BETWEEN DATE '2017-05-01' AND DATE '2017-05-31'"""
 
-LEGACY_SPLIT_SQL = _DELIVERY_CTES + """
+LEGACY_SPLIT_SQL = DELIVERY_CTES_SQL + """
 SELECT 'train' AS split, * FROM delivery
 WHERE purchase_dt >= DATE '2017-02-01' OR purchase_dt <= DATE '2017-04-30'
 UNION ALL
@@ -450,7 +450,7 @@ ords AS (SELECT l.customer_zip_code_prefix, count(*) AS order_rows
 SELECT customer_zip_code_prefix, customers, coalesce(order_rows, 0) AS order_rows
 FROM per LEFT JOIN ords USING (customer_zip_code_prefix)"""
 
-JOIN_LOSS_REPORT_SQL = _DELIVERY_CTES + """,
+JOIN_LOSS_REPORT_SQL = DELIVERY_CTES_SQL + """,
 lines AS (SELECT k.customer_id, i.seller_id FROM kept k JOIN order_items i ON i.order_id = k.order_id)
 SELECT 'orders' AS stage, 1 AS stage_order, (SELECT count(*) FROM shop_orders) AS row_count
 UNION ALL SELECT 'date_filter', 2, (SELECT count(*) FROM win)
