@@ -18,4 +18,4 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming jobs over scoring requests.
 """
 
-__version__ = "0.1.3"
+__version__ = "0.2.0"

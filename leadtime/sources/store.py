@@ -1,13 +1,15 @@
 """Stored tables with atomic replacement.
 
-A stored table is a folder holding immutable versions (``versions/<id>/``, Parquet) and
-a commit log (``_commits/``, Parquet, append-only).  A version becomes visible only
-after its data files are fully written, when one commit record naming it is appended.
-Readers always resolve the newest committed version, so they never see a half-written
-table or a mix of two runs, and a failed run leaves the previous version readable.
-
-Everything goes through the DataFrame reader and writer, so the same code works on
-local folders, HDFS and object stores.
+A stored table is a folder of immutable versions, ``versions/<id>/``, where ids sort by
+creation time.  Spark's file commit protocol moves a write's data files into place and
+only then writes the job's ``_SUCCESS`` marker, so a version is committed exactly when
+its marker exists.  Readers resolve the newest committed version with a folder listing
+(no Spark job), so they never see a half-written table or a mix of two runs, and a
+failed run, which leaves no marker, keeps the previous version readable.
+
+Writes go through the DataFrame writer and listings through the Hadoop file system of
+the path, so the same code works on local folders, HDFS and object stores whose
+committer writes the success marker (the default for Spark's file sources).
 """
 
 from __future__ import annotations
@@ -17,33 +19,36 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, committed_at timestamp_ntz, row_count bigint"
+from leadtime.sources.tables import list_folder, path_exists
 
+SUCCESS_MARKER = "_SUCCESS"
 
-def _commits_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_commits"
+
+def _versions_path(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/versions"
 
 
 def _version_path(table_dir: str, version: str) -> str:
-    return f"{table_dir.rstrip('/')}/versions/{version}"
+    return f"{_versions_path(table_dir)}/{version}"
 
 
 def _new_version() -> str:
-    # Sortable by time first, unique by the random suffix.
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:] \
+    # Sortable by time first (microseconds), unique by the random suffix.
+    now = time.time()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{now % 1:.6f}"[1:] \
         + "-" + uuid.uuid4().hex[:8]
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Newest committed version id, or None when nothing was committed yet."""
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(_commits_path(table_dir))
-        row = commits.agg(F.max("version").alias("v")).first()
-    except AnalysisException:
+    versions = _versions_path(table_dir)
+    if not path_exists(spark, versions):
         return None
-    return row["v"] if row is not None else None
+    for version in sorted(list_folder(spark, versions), reverse=True):
+        if path_exists(spark, f"{versions}/{version}/{SUCCESS_MARKER}"):
+            return version
+    return None
 
 
 def _read_version(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
@@ -63,15 +68,14 @@ def read_table(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema
 
 
 def write_table(df: DataFrame, table_dir: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as a new version, commit it, and return the stored rows.
+    """Write ``df`` as a new committed version and return the stored rows.
 
     ``fmt`` is 'parquet' or 'csv' (headed, quoted so multi-line text survives).  The
     returned DataFrame reads the written files, which also cuts the lineage of a long
     plan.
     """
     spark = df.sparkSession
-    version = _new_version()
-    path = _version_path(table_dir, version)
+    path = _version_path(table_dir, _new_version())
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,14 +83,7 @@ def write_table(df: DataFrame, table_dir: str, partition_by=None, fmt: str = "pa
         writer.option("header", True).option("escape", '"').csv(path)
     else:
         writer.parquet(path)
-    stored = _read_version(spark, path, fmt, df.schema if fmt == "csv" else None)
-    # For Parquet the count reads only the file footers.
-    n = stored.count()
-    commit = spark.createDataFrame(
-        [(version, None, n)], _COMMIT_SCHEMA).withColumn(
-        "committed_at", F.localtimestamp())
-    commit.coalesce(1).write.mode("append").parquet(_commits_path(table_dir))
-    return stored
+    return _read_version(spark, path, fmt, df.schema if fmt == "csv" else None)
 
 
 def read_or_build(spark: SparkSession, table_dir: str, build, overwrite: bool = False) -> DataFrame:

@@ -83,6 +83,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path`` on any file system Spark can read."""
+    if _is_local(path):
+        return os.path.exists(_local(path))
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder (for example a table written as part files)."""
     if _is_local(path):

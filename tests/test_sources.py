@@ -72,3 +72,13 @@ def test_stored_table_versions(spark, scratch_root):
     assert built.count() == 5
     assert store.read_or_build(spark, table_dir, lambda: spark.range(7), overwrite=True).count() == 7
     assert store.read_table(spark, table_dir).agg(F.max("id")).first()[0] == 6
+
+
+def test_unfinished_version_is_ignored(spark, scratch_root):
+    table_dir = os.path.join(_tmp(scratch_root), "u")
+    store.write_table(spark.range(4), table_dir)
+    # A later write that died before its commit: data files but no success marker.
+    broken = os.path.join(table_dir, "versions", "99991231T235959.999999-deadbeef")
+    spark.range(9).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert store.read_table(spark, table_dir).count() == 4
