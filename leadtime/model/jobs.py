@@ -363,7 +363,7 @@ def metric_series(spark: SparkSession, source_dir: str, metric: str = "predictio
     return monitor.metric_series_of(metrics, metric, time_from, time_to)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 # Plain SQL statements of what some jobs above return, over the source tables
 # registered as views under their own names.
 

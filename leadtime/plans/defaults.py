@@ -1,6 +1,6 @@
 """Default parameters of the delivery-time jobs.
 
-Date ranges of the project's configuration: the preparation window (end day excluded),
+Default date ranges: the preparation window (end day excluded),
 the training and validation windows (both ends included) and the monitoring backfill.
 """
 

@@ -1,5 +1,5 @@
-"""Exploration jobs: the wider exploration table and the distributions the project
-inspects (histograms, box-plot figures, outlier fences, profiles, stage counts).
+"""Exploration jobs: the wider exploration table and the distributions analysts inspect
+before modelling (histograms, box-plot figures, outlier fences, profiles, stage counts).
 
 The exploration table keeps delivered orders whose delivery took at most 28.5 days,
 their first order line, both postal prefixes, the first geolocation point of the
@@ -66,8 +66,8 @@ def build_exploration_dataset(spark: SparkSession, source_dir: str,
 
 def exploration_stage_counts(spark: SparkSession, source_dir: str,
                              max_days: float = D.EXPLORATION_MAX_DAYS) -> DataFrame:
-    """Rows left after each cleaning and join step of the exploration build, in the
-    project's order: drop labels over 28.5 days (NULL survives), drop NULL labels, keep
+    """Rows left after each cleaning and join step of the exploration build, in build
+    order: drop labels over 28.5 days (NULL survives), drop NULL labels, keep
     delivered orders, keep first lines, join lines, join sellers and customers, join
     locations.
 
@@ -198,7 +198,7 @@ def exploration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         "min", "mean", "median", "max")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 # Plain SQL statements of what the jobs above return, over the source tables registered
 # as views under their own names.
 

@@ -50,7 +50,7 @@ def late_delivery_share_by_week(spark: SparkSession, source_dir: str) -> DataFra
         (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 
 SELLER_DELIVERY_RANKING_SQL = DELIVERY_CTES_SQL + """
 SELECT seller_zip_code_prefix, count(*) AS rows, avg(delivery_time) AS mean_days,

@@ -286,7 +286,7 @@ def metric_series_of(metrics: DataFrame, metric: str, time_from=None, time_to=No
     return rows.select(ts.alias("time"), F.col(metric).cast("double").alias("value")).orderBy("time")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 # Plain SQL statements of what some jobs above return, over the source tables
 # registered as views under their own names.
 

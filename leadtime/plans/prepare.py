@@ -361,7 +361,7 @@ def approx_quantile_trim(spark: SparkSession, source_dir: str, start=D.PREPARE_S
                                   keep_threshold=True)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 # Plain SQL statements of what the jobs above return, over the source tables registered
 # as views under their own names.  The tests run them in an independent SQL engine and
 # compare multisets with the Spark results.

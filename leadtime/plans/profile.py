@@ -208,7 +208,7 @@ def validate_sources(spark: SparkSession, source_dir: str, root: str | None = No
     return _union_all(parts)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements of the results
 # Plain SQL statements of what some jobs above return, over the source tables
 # registered as views under their own names.
 

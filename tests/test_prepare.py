@@ -103,7 +103,7 @@ def test_elapsed_days_floor(spark):
     assert got == [0, -1, None, 3]
 
 
-def test_threshold_trim_reference_case(spark):
+def test_threshold_trim_two_day_cut(spark):
     # Durations of 1 to 4 days with threshold 2 keep two rows summing to 3.
     rows = [("2017-01-01 00:00:00", f"2017-01-0{d + 1} 00:00:00") for d in range(1, 5)]
     df = spark.createDataFrame(rows, "a string, b string").select(
