@@ -345,9 +345,11 @@ def weekly_drift_backfill(spark: SparkSession, source_dir: str, start=D.BACKFILL
     and data-quality metrics, and replace the metrics table with one row per week."""
     model = published_model(spark, source_dir, model_name, root)
     _, valid = train_valid_tables(spark, source_dir)
-    base = model.transform(valid).select(*valid.columns, F.col("prediction").cast("double"))
     history = prepare_delivery_dataset(spark, source_dir)
-    hist = model.transform(history).select(*history.columns, F.col("prediction").cast("double"))
+    # Each scored sample feeds several aggregates; checkpoint them so the model runs
+    # once per sample instead of once per branch of the plan.
+    base = model.transform(valid).select(*valid.columns, F.col("prediction").cast("double")).checkpoint()
+    hist = model.transform(history).select(*history.columns, F.col("prediction").cast("double")).checkpoint()
     metrics = monitor.weekly_metrics(spark, base, hist, week_calendar(spark, start, end))
     return monitor.write_metrics(metrics.select(*monitor.METRICS_COLUMNS),
                                  monitor.metrics_table_dir(spark, source_dir, root), jdbc_url)

@@ -147,3 +147,17 @@ def test_prediction_error_by_week_matches_scored_rows(spark, sf01, scratch_root)
             assert r.mean_error == pytest.approx(sum(errs) / len(errs))
         else:
             assert r.rmse is None
+
+
+def test_backfill_rerun_replaces_weeks(spark, sf01, scratch_root):
+    first = jobs.weekly_drift_backfill(spark, sf01, root=scratch_root).collect()
+    again = jobs.weekly_drift_backfill(spark, sf01, root=scratch_root).collect()
+    assert len(first) == len(again) == 9
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
+    series = jobs.metric_series(spark, sf01, "share_missing_values", "2017-06-01", "2017-07-31",
+                                root=scratch_root).collect()
+    # The ninth week is stamped with its Sunday, 6 August, outside the range.
+    assert [r.time for r in series] == sorted(r.time for r in series) and len(series) == 8
+    assert len(jobs.metric_series(spark, sf01, "share_missing_values", root=scratch_root).collect()) == 9
+    with pytest.raises(ValueError):
+        jobs.metric_series(spark, sf01, "not_a_metric", root=scratch_root)
