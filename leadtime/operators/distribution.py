@@ -39,6 +39,7 @@ def box_stats(df: DataFrame, value: str, by=(), small_domain: bool = False,
     qk, _ = _with_key(q, by)
     counts = srck.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_c"))
     if not by:
+        # One row of fences for the whole table: a fixed size, safe to broadcast.
         qk = F.broadcast(qk)
     joined = counts.join(qk.select(*key, "lower_fence", "upper_fence"), key)
     inside = F.col("_v").between(F.col("lower_fence"), F.col("upper_fence"))
