@@ -20,6 +20,12 @@ one aggregation buffer.  That is fine for a small value domain, such as whole da
 4. only the values inside the brackets are ranked with a window, partitioned by
    (group, target), so each window holds about ``6 n / accuracy`` values instead of a
    whole group.
+
+The per-group brackets (one row per group) are joined back to the value counts without
+a hint: adaptive execution measures them and broadcasts them when small, which keeps a
+large group's values spread over many tasks; otherwise the sort-merge join runs with
+adaptive skew splitting.  Only the one-row table of an ungrouped call is broadcast
+explicitly.
 """
 
 from __future__ import annotations
