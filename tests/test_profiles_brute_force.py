@@ -195,3 +195,18 @@ def test_approx_box_stats_ranks(spark, sf01):
         for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_quarantine_tables_hold_the_offending_rows(spark, odd_dir, scratch_root):
+    from leadtime.session import content_key
+    from leadtime.sources import store
+
+    summary = {(r.table_name, r.column_name, r.problem): r.rows
+               for r in profile.validate_sources(spark, odd_dir, root=scratch_root).collect()}
+    for table in SOURCE_TABLES:
+        rows = store.read_table(spark, f"{scratch_root}/quarantine/{content_key(odd_dir)}/{table}").collect()
+        counted = {}
+        for r in rows:
+            key = (table, r.column_name, r.problem)
+            counted[key] = counted.get(key, 0) + 1
+        assert counted == {k: v for k, v in summary.items() if k[0] == table}
