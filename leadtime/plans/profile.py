@@ -171,21 +171,31 @@ def _problems(df: DataFrame) -> list:
     return checks
 
 
+ORDER_COLUMNS = ("_file_path", "_row_index")
+
+
 def quarantine_rows(df: DataFrame) -> DataFrame:
     """The offending rows of one table with ``column_name`` and ``problem``.
 
-    Per-cell problems are a filter over an exploded list of failed checks; repeated rows
-    come from one grouping by every column, emitting each copy beyond the first.
+    ``df`` carries the file-order columns of ``read_source(with_file_order=True)``.
+    Per-cell problems are a filter over an exploded list of failed checks.  Repeated
+    rows: one grouping by every column finds each distinct row's first copy (the
+    smallest file position, a map-side combinable ``min``); every other copy is a
+    repeat, found by an anti join on the (file, row) position.  Positions are unique,
+    so that join has no hot key even when one row has millions of copies, and the
+    copies are never gathered or generated in one task.
     """
-    checks = _problems(df)
+    cols = [c for c in df.columns if c not in ORDER_COLUMNS]
+    data = df.select(*cols)
+    checks = _problems(data)
     failed = F.filter(F.array(*[F.when(pred, F.struct(F.lit(c).alias("column_name"),
                                                       F.lit(p).alias("problem")))
                                 for c, p, pred in checks]), lambda x: x.isNotNull())
-    cell = df.select("*", F.explode(failed).alias("_p")).select(*df.columns, "_p.column_name", "_p.problem")
-    repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    copies = repeats.select(*df.columns, F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int")))
-                            .alias("_k")).select(
-        *df.columns, F.lit(None).cast("string").alias("column_name"), F.lit("repeated_row").alias("problem"))
+    cell = data.select("*", F.explode(failed).alias("_p")).select(*cols, "_p.column_name", "_p.problem")
+    firsts = df.groupBy(*cols).agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first")).select(
+        *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS])
+    copies = df.join(firsts, list(ORDER_COLUMNS), "left_anti").select(
+        *cols, F.lit(None).cast("string").alias("column_name"), F.lit("repeated_row").alias("problem"))
     return cell.unionByName(copies)
 
 
@@ -198,7 +208,7 @@ def validate_sources(spark: SparkSession, source_dir: str, root: str | None = No
     """
     root = root or store_root(spark)
     parts = []
-    for name, df in read_sources(spark, source_dir).items():
+    for name, df in read_sources(spark, source_dir, with_file_order=True).items():
         bad = quarantine_rows(df)
         if write_quarantine:
             bad = store.write_table(bad, f"{root}/quarantine/{content_key(source_dir)}/{name}")
