@@ -154,3 +154,24 @@ def test_scheduled_refresh_commits_new_versions(spark, sf001, scratch_root):
         query.stop()
     assert store.latest_version(spark, table_dir) is not None
     assert store.read_table(spark, table_dir).count() == P.build_delivery_dataset(spark, sf001).count()
+
+
+def test_refresh_reflects_changed_sources(spark, sf001, scratch_root):
+    import os
+    import shutil
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    source = tempfile.mkdtemp(prefix="sources-", dir=os.path.dirname(scratch_root))
+    for table in ("shop_orders", "order_items", "sellers", "shop_customers", "geolocation"):
+        shutil.copy(f"{sf001}/{table}.parquet", f"{source}/{table}.parquet")
+    first = P.refresh_delivery_datasets(spark, source, root=scratch_root).count()
+    orders = pq.read_table(f"{source}/shop_orders.parquet")
+    # The sources change: half of the orders are gone.  The copy was made by this test.
+    pq.write_table(orders.slice(0, orders.num_rows // 2), f"{source}/shop_orders.parquet")
+    spark.catalog.clearCache()
+    second = P.refresh_delivery_datasets(spark, source, root=scratch_root)
+    fresh = P.split_rows(P.build_delivery_dataset(spark, source))
+    expected = fresh[0].count() + fresh[1].count()
+    assert second.count() == expected and expected < first
