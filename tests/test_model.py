@@ -161,3 +161,8 @@ def test_backfill_rerun_replaces_weeks(spark, sf01, scratch_root):
     assert len(jobs.metric_series(spark, sf01, "share_missing_values", root=scratch_root).collect()) == 9
     with pytest.raises(ValueError):
         jobs.metric_series(spark, sf01, "not_a_metric", root=scratch_root)
+
+
+def test_exploration_model_in_sample_error_below_label_spread(spark, sf01):
+    r = jobs.train_exploration_model(spark, sf01).first()
+    assert r.n_rows > 0 and r.rmse < r.label_std
