@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadtime.functions.calendar import week_calendar
 from leadtime.functions.columns import round_half_even, stand_in_prediction, weekday_name
