@@ -61,6 +61,7 @@ def status_equals(df: DataFrame, column: str = "order_status", status: str = "de
     return df.where(F.col(column) == F.lit(status))
 
 
-def first_item_only(df: DataFrame, column: str = "order_item_id") -> DataFrame:
-    """Keep lines numbered 1 (or below); a NULL number is not dropped."""
-    return df.where(F.col(column).isNull() | (F.col(column) <= 1))
+def first_item_only(df: DataFrame, column: str = "order_item_id", keep_null: bool = False) -> DataFrame:
+    """Keep lines numbered 1 (or below); ``keep_null`` also keeps lines without a number."""
+    first = F.col(column) <= 1
+    return df.where(F.col(column).isNull() | first) if keep_null else df.where(first)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadtime.functions.columns import weekday_name
 from leadtime.operators.distribution import box_stats, equal_width_histogram, tukey_fences
+from leadtime.operators.filters import first_item_only, status_equals, threshold_trim
 from leadtime.operators.geo import zip_first_points
 from leadtime.operators.profile import long_values, profile_counts
 from leadtime.operators.quantiles import exact_quantiles
@@ -34,13 +35,14 @@ def _labelled_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _clean_orders(labelled: DataFrame, max_days: float) -> DataFrame:
-    return labelled.where((F.col("delivery_time") <= F.lit(max_days))
-                          & (F.col("order_status") == F.lit("delivered")))
+    """Delivered orders whose delivery took at most ``max_days`` (NULL labels drop out)."""
+    return status_equals(threshold_trim(labelled, "delivery_time", max_days), "order_status", "delivered")
 
 
 def _first_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "order_items").select(
-        "order_id", "order_item_id", "seller_id", "price").where(F.col("order_item_id") <= 1)
+    items = read_source(spark, source_dir, "order_items").select(
+        "order_id", "order_item_id", "seller_id", "price")
+    return first_item_only(items, "order_item_id")
 
 
 def build_exploration_dataset(spark: SparkSession, source_dir: str,
