@@ -124,7 +124,7 @@ def load_source_catalog(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
     counts = []
     for name in wanted:
         path = source_path(folder, name, suffix, prefix)
-        if suffix == ".csv":
+        if suffix.endswith(".csv"):
             df = read_csv(spark, path, SOURCE_SCHEMAS.get(name))
         elif name in SOURCE_SCHEMAS:
             df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)

@@ -82,3 +82,18 @@ def test_unfinished_version_is_ignored(spark, scratch_root):
     spark.range(9).write.parquet(broken)
     os.remove(os.path.join(broken, "_SUCCESS"))
     assert store.read_table(spark, table_dir).count() == 4
+
+
+def test_csv_catalog_strips_prefix_and_suffix(spark, scratch_root):
+    folder = _tmp(scratch_root)
+    # Made-up exports for the test: one known table and one unknown file.
+    with open(os.path.join(folder, "shop_sellers_dataset.csv"), "w") as f:
+        f.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,campinas,SP\n")
+    with open(os.path.join(folder, "shop_extras_dataset.csv"), "w") as f:
+        f.write("k,v\na,1\nb,2\n")
+    cat = {r.table_name: r for r in load_source_catalog(
+        spark, folder, tables=None, prefix="shop_", suffix="_dataset.csv").collect()}
+    assert set(cat) == {"sellers", "extras"}
+    assert (cat["sellers"].row_count, cat["extras"].row_count) == (1, 2)
+    assert spark.table("sellers").first().seller_zip_code_prefix == 1037
+    assert dict(spark.table("extras").dtypes)["v"] == "int"
