@@ -41,16 +41,34 @@ def read_csv(spark: SparkSession, path: str, schema=None, date_column: str | Non
     return df
 
 
-def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet",
+def source_format(spark: SparkSession, folder: str, table: str) -> str:
+    """'parquet' when ``<table>.parquet`` exists in the folder, else 'csv' when
+    ``<table>.csv`` does, else 'parquet'."""
+    if path_exists(spark, source_path(folder, table, ".parquet")):
+        return "parquet"
+    if path_exists(spark, source_path(folder, table, ".csv")):
+        return "csv"
+    return "parquet"
+
+
+def read_source(spark: SparkSession, folder: str, table: str, fmt: str | None = None,
                 with_file_order: bool = False) -> DataFrame:
     """Read one source table with its declared schema.
 
-    ``with_file_order`` adds ``_file_path`` and ``_row_index`` (Parquet only): the
-    position of each row in its file, which defines "first in file order".
+    ``fmt`` is 'parquet', 'csv' or None to use whichever file the folder holds.
+    ``with_file_order`` adds ``_file_path`` and ``_row_index``: the position of each
+    row in its file, which defines "first in file order".  Parquet provides the row
+    index; a multi-line CSV file is never split, so one task reads it in order and a
+    monotonically increasing id orders its rows.
     """
+    fmt = fmt or source_format(spark, folder, table)
     schema = SOURCE_SCHEMAS.get(table)
     if fmt == "csv":
-        return read_csv(spark, source_path(folder, table, ".csv"), schema)
+        df = read_csv(spark, source_path(folder, table, ".csv"), schema)
+        if with_file_order:
+            df = df.select("*", F.col("_metadata.file_path").alias("_file_path"),
+                           F.monotonically_increasing_id().alias("_row_index"))
+        return df
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -62,7 +80,7 @@ def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parque
 
 
 def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
-                 fmt: str = "parquet", with_file_order: bool = False) -> dict[str, DataFrame]:
+                 fmt: str | None = None, with_file_order: bool = False) -> dict[str, DataFrame]:
     return {t: read_source(spark, folder, t, fmt, with_file_order) for t in tables}
 
 

@@ -97,3 +97,19 @@ def test_csv_catalog_strips_prefix_and_suffix(spark, scratch_root):
     assert (cat["sellers"].row_count, cat["extras"].row_count) == (1, 2)
     assert spark.table("sellers").first().seller_zip_code_prefix == 1037
     assert dict(spark.table("extras").dtypes)["v"] == "int"
+
+
+def test_jobs_read_csv_exports_like_parquet(spark, sf01, scratch_root):
+    import pyarrow.csv as pacsv
+    import pyarrow.parquet as pq
+
+    from conftest import assert_same_rows
+    from leadtime.plans import explore, prepare
+
+    folder = _tmp(scratch_root)
+    for table in ("shop_orders", "order_items", "sellers", "shop_customers", "geolocation"):
+        pacsv.write_csv(pq.read_table(f"{sf01}/{table}.parquet"), os.path.join(folder, f"{table}.csv"))
+    assert_same_rows(prepare.build_delivery_dataset(spark, folder),
+                     [tuple(r) for r in prepare.build_delivery_dataset(spark, sf01).collect()])
+    assert_same_rows(explore.build_exploration_dataset(spark, folder),
+                     [tuple(r) for r in explore.build_exploration_dataset(spark, sf01).collect()])
