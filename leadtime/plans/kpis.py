@@ -4,6 +4,8 @@
   mean, median and 90th-percentile delivery days, to find the origins that ship slowly.
 * ``late_delivery_share_by_week`` -- per purchase week (Monday to Sunday): delivered
   orders and the share that reached the customer after the estimated delivery day.
+* ``review_score_by_delay`` -- per whole day of delivery against the estimate (negative
+  is early): delivered orders, their reviews and the mean review score.
 """
 
 from __future__ import annotations
@@ -50,6 +52,32 @@ def late_delivery_share_by_week(spark: SparkSession, source_dir: str) -> DataFra
         (F.col("late_orders") / F.col("delivered_orders")).alias("late_share"))
 
 
+def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, their reviews and the mean review score per delay in whole days
+    (delivery date minus estimated delivery date; negative means early).
+
+    Repeated order rows are copies, so orders are reduced to one row per id (a
+    map-side combined aggregate) before the join with reviews; the result has one row
+    per delay value, a small domain.
+    """
+    orders = read_source(spark, source_dir, "shop_orders").select(
+        "order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    delay = F.datediff(parse_timestamp("order_delivered_customer_date").cast("date"),
+                       parse_timestamp("order_estimated_delivery_date").cast("date"))
+    delivered = (orders.select("order_id", delay.alias("delay_days"))
+                 .where(F.col("delay_days").isNotNull())
+                 .groupBy("order_id").agg(F.min("delay_days").alias("delay_days")))
+    reviews = read_source(spark, source_dir, "order_reviews").select("order_id", "review_score")
+    per_order = delivered.join(
+        reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_reviews"),
+                                        F.sum("review_score").alias("score_sum")),
+        "order_id", "left")
+    return per_order.groupBy("delay_days").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("n_reviews"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("n_reviews")).alias("mean_review_score"))
+
+
 # ------------------------------------------------------------ SQL statements of the results
 
 SELLER_DELIVERY_RANKING_SQL = DELIVERY_CTES_SQL + """
@@ -67,3 +95,15 @@ SELECT CAST(date_trunc('week', purchase_dt) AS DATE) AS week_start, count(*) AS
        count(CASE WHEN delivered_day > estimated_day THEN 1 END) AS late_orders,
        count(CASE WHEN delivered_day > estimated_day THEN 1 END) * 1.0 / count(*) AS late_share
 FROM o GROUP BY 1"""
+
+REVIEW_SCORE_BY_DELAY_SQL = """
+WITH o AS (
+  SELECT order_id,
+         min(date_diff('day', CAST(CAST(order_estimated_delivery_date AS TIMESTAMP) AS DATE),
+                       CAST(CAST(order_delivered_customer_date AS TIMESTAMP) AS DATE))) AS delay_days
+  FROM shop_orders WHERE order_delivered_customer_date IS NOT NULL GROUP BY order_id),
+r AS (SELECT order_id, count(*) AS n_reviews, sum(review_score) AS score_sum FROM order_reviews GROUP BY 1)
+SELECT delay_days, count(*) AS orders, coalesce(sum(n_reviews), 0) AS reviews,
+       sum(score_sum) * 1.0 / sum(n_reviews) AS mean_review_score
+FROM o LEFT JOIN r USING (order_id)
+GROUP BY delay_days"""

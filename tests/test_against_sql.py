@@ -29,6 +29,7 @@ CASES = [
     (model_jobs.best_trial_per_experiment, model_jobs.BEST_TRIAL_PER_EXPERIMENT_SQL),
     (kpis.seller_delivery_ranking, kpis.SELLER_DELIVERY_RANKING_SQL),
     (kpis.late_delivery_share_by_week, kpis.LATE_DELIVERY_SHARE_BY_WEEK_SQL),
+    (kpis.review_score_by_delay, kpis.REVIEW_SCORE_BY_DELAY_SQL),
 ]
 
 
