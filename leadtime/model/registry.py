@@ -16,6 +16,10 @@ from leadtime.sources import store
 TRIALS_SCHEMA = ("experiment string, trial_id bigint, max_iter int, step_size double, max_depth int, "
                  "min_instances_per_node int, rmse double, model_path string, active boolean, "
                  "started_at timestamp_ntz")
+# Loaded models by (Spark application, path).  A saved version is never rewritten, so
+# a path always names the same model and the loaded object can be reused.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
 REGISTRY_SCHEMA = ("model_name string, version int, model_path string, experiment string, "
                    "trial_id bigint, max_iter int, step_size double, max_depth int, "
                    "min_instances_per_node int, registered_at timestamp_ntz")
@@ -83,4 +87,9 @@ class ModelStore:
 
     def load(self, model_name: str) -> PipelineModel | None:
         last = self.latest(model_name)
-        return PipelineModel.load(last["model_path"]) if last is not None else None
+        if last is None:
+            return None
+        key = (self.spark.sparkContext.applicationId, last["model_path"])
+        if key not in _LOADED:
+            _LOADED[key] = PipelineModel.load(last["model_path"])
+        return _LOADED[key]
