@@ -295,7 +295,8 @@ def train_exploration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     indexer = StringIndexer(inputCol="purchase_weekday_name", outputCol="weekday_index", handleInvalid="keep")
     stages = [indexer, *mp.feature_stages(cats, nums),
               GBTRegressor(featuresCol="features", labelCol=LABEL, seed=D.SEED)]
-    rows = explore.where(F.col(LABEL).isNotNull())
+    # Every stage's fit and the scoring pass read these rows; materialise the joins once.
+    rows = explore.where(F.col(LABEL).isNotNull()).checkpoint()
     model = Pipeline(stages=stages).fit(rows)
     return model.transform(rows).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.stddev_pop(LABEL).alias("label_std"),
