@@ -215,15 +215,24 @@ def register_best_model(spark: SparkSession, source_dir: str, experiment: str |
 
 def end_to_end_training(spark: SparkSession, source_dir: str, experiment: str = D.EXPERIMENT_NAME,
                         trials: int = 15, model_name: str = D.MODEL_NAME,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, space=SEARCH_SPACE) -> DataFrame:
     """One scheduled run: refresh the delivery table and splits, search parameters,
     then publish the best trial of this run's experiment."""
     refresh_delivery_datasets(spark, source_dir)
-    tune_delivery_model(spark, source_dir, experiment, trials, root=root)
+    tune_delivery_model(spark, source_dir, experiment, trials, root=root, space=space)
     ms = model_store(spark, source_dir, root)
     return _register(spark, source_dir, ms.trials(), experiment, model_name, root)
 
 
+def schedule_training(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                      interval: str = "1 day", **kwargs):
+    """Run ``end_to_end_training`` every ``interval`` on a Structured Streaming trigger.
+    Returns the ``StreamingQuery``."""
+    from leadtime.streaming.schedule import run_every
+    return run_every(spark, lambda: end_to_end_training(spark, source_dir, **kwargs),
+                     checkpoint_dir, interval)
+
+
 # ---------------------------------------------------------------- score
 
 def batch_score_file(spark: SparkSession, source_dir: str, input_path: str | None = None,

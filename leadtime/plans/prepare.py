@@ -255,20 +255,12 @@ def refresh_delivery_datasets(spark: SparkSession, source_dir: str, start=D.PREP
 
 def schedule_refresh(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                      interval: str = "5 minutes", **kwargs):
-    """Run ``refresh_delivery_datasets`` every ``interval`` as a Structured Streaming query.
-
-    A rate source ticks once per trigger and ``foreachBatch`` runs the refresh, so the
-    schedule is Spark's own trigger with its checkpoint; a failed run is retried at the
-    next trigger and the stored tables stay at their last committed version.  Returns
-    the ``StreamingQuery``.
-    """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-
-    def run(_batch: DataFrame, _epoch: int) -> None:
-        refresh_delivery_datasets(spark, source_dir, **kwargs)
-
-    return (ticks.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
-            .trigger(processingTime=interval).start())
+    """Run ``refresh_delivery_datasets`` every ``interval`` on a Structured Streaming
+    trigger; a failed run is retried at the next trigger and the stored tables stay at
+    their last committed version.  Returns the ``StreamingQuery``."""
+    from leadtime.streaming.schedule import run_every
+    return run_every(spark, lambda: refresh_delivery_datasets(spark, source_dir, **kwargs),
+                     checkpoint_dir, interval)
 
 
 # ---------------------------------------------------------------- loss reports

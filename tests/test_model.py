@@ -166,3 +166,21 @@ def test_backfill_rerun_replaces_weeks(spark, sf01, scratch_root):
 def test_exploration_model_in_sample_error_below_label_spread(spark, sf01):
     r = jobs.train_exploration_model(spark, sf01).first()
     assert r.n_rows > 0 and r.rmse < r.label_std
+
+
+def test_scheduled_training_publishes_a_version(spark, sf001, scratch_root):
+    import os
+    import time
+
+    space = {"max_iter": [2], "step_size": (0.1, 0.1), "max_depth": [2], "min_instances_per_node": [1]}
+    query = jobs.schedule_training(spark, sf001, os.path.join(scratch_root, "training-schedule"),
+                                   interval="1 second", experiment="scheduled", trials=1,
+                                   model_name="scheduled-model", root=scratch_root, space=space)
+    store = jobs.model_store(spark, sf001, scratch_root)
+    try:
+        deadline = time.time() + 300
+        while store.latest("scheduled-model") is None and time.time() < deadline:
+            time.sleep(2)
+    finally:
+        query.stop()
+    assert store.latest("scheduled-model") is not None
