@@ -34,6 +34,8 @@ WIDTH = 5
 ROWS = 1000
 #: Shingles in a column block, on average.
 BLOCK_SHINGLES = 1_000_000
+#: Documents put together again in one task, on average.
+BUCKET_DOCUMENTS = 4000
 #: Documents looked at for shingles so common that they would fill a block, and the share that counts.
 SAMPLE, COMMON = 4000, 0.005
 COMMON_COUNT = 2**31 - 1
@@ -94,11 +96,12 @@ def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
     return np.frombuffer(bytes(rows[0]["shingles"]), np.uint64) if rows else np.zeros(0, np.uint64)
 
 
-def shared_shingles(docs: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
-    """Per document and column block, the shingles that other documents have too.
+def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarray) -> DataFrame:
+    """The shingles that more than one document has, one row per column block and ``bucket``.
 
-    ``shingles`` holds them as 64-bit numbers (block and 32 bits of the hash) and ``counts`` in
-    how many documents each occurs, as 32-bit numbers.
+    A document is in the bucket ``doc_id`` modulo ``buckets``.  ``owners`` (64-bit ``doc_id``),
+    ``shingles`` (64 bits: the block and 32 bits of the hash) and ``counts`` (32 bits: how many
+    documents have the shingle) run in parallel.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for turn, part in enumerate(parts(batches)):
@@ -120,19 +123,11 @@ def shared_shingles(docs: DataFrame, blocks: int, common: np.ndarray) -> DataFra
                     rows.append((block, False, owners[own].tobytes(), hashes[own].astype(np.uint32).tobytes()))
             yield pd.DataFrame(rows, columns=["block", "common", "owners", "hashes"])
 
-    def owned(owners: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-        """One row for each run of one owner."""
-        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.zeros(0, int)
-        ends = np.r_[starts[1:], len(owners)].astype(int)
-        return pd.DataFrame({"doc_id": owners[starts], "shingles": [ids[a:b].tobytes() for a, b in zip(starts, ends)],
-                             "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]})
-
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         def joined(rows: pd.DataFrame, column: str, kind) -> np.ndarray:
             return np.frombuffer(b"".join(rows[column]), kind)
         known, own = group[group["common"]], group[~group["common"]]
-        ids = joined(known, "hashes", np.uint64)
-        found = [owned(joined(known, "owners", np.int64), ids, np.full(len(ids), COMMON_COUNT, np.int32))]
+        known_ids = joined(known, "hashes", np.uint64)
         owners, hashes = joined(own, "owners", np.int64), joined(own, "hashes", np.uint32)
         order = np.argsort(hashes, kind="stable")
         first = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]]) if len(order) else order
@@ -140,37 +135,47 @@ def shared_shingles(docs: DataFrame, blocks: int, common: np.ndarray) -> DataFra
         counts = np.empty(len(order), np.int32)
         counts[order] = np.repeat(times, times)
         shared = counts > 1
-        ids = np.uint64(key[0]) << np.uint64(32) | hashes[shared].astype(np.uint64)
-        found.append(owned(owners[shared], ids, counts[shared]))
-        return pd.concat(found, ignore_index=True)
+        owners = np.r_[joined(known, "owners", np.int64), owners[shared]]
+        ids = np.r_[known_ids, np.uint64(key[0]) << np.uint64(32) | hashes[shared].astype(np.uint64)]
+        counts = np.r_[np.full(len(known_ids), COMMON_COUNT, np.int32), counts[shared]]
+        bucket = owners % buckets
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        runs = [(i, order[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+        return pd.DataFrame([(i, owners[run].tobytes(), ids[run].tobytes(), counts[run].tobytes()) for i, run in runs],
+                            columns=["bucket", "owners", "shingles", "counts"])
 
     return (docs.select("doc_id", "text").mapInPandas(cut, "block int, common boolean, owners binary, hashes binary")
-            .groupBy("block").applyInPandas(count, "doc_id long, shingles binary, counts binary"))
+            .groupBy("block").applyInPandas(count, "bucket long, owners binary, shingles binary, counts binary"))
 
 
-def linkable_documents(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Documents with enough shared shingles for a partner: ``doc_id``, ``n``, ``shingles``, ``rarest``.
+def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percent: int) -> DataFrame:
+    """Documents of ``sizes`` with enough shared shingles for a partner.
 
-    ``shingles`` is sorted.  ``rarest`` lists, as (``shingle``, ``place``), those among which a
-    similar document must have one; places count the document's own shingles first.
+    Columns: ``doc_id``, ``n``, its sorted shared ``shingles`` and the ``rarest`` of them, as
+    (``shingle``, ``place``), among which a similar document must have one; places count the
+    document's own shingles first.
     """
-    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, n, found in zip(batch["doc_id"], batch["n"], batch["found"]):
-                ids = np.frombuffer(b"".join(f["shingles"] for f in found), np.int64)
-                counts = np.frombuffer(b"".join(f["counts"] for f in found), np.int32)
-                alone = n - len(ids)
-                rare = ids[np.lexsort((ids, counts))][:n * (100 - percent) // 100 + 1 - alone]
-                rows.append((doc_id, n, np.sort(ids).tobytes(),
-                             [{"shingle": int(s), "place": alone + i} for i, s in enumerate(rare)]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "shingles", "rarest"])
-
-    enough = (shared.groupBy("doc_id").agg(F.collect_list(F.struct("shingles", "counts")).alias("found"),
-                                           F.sum(F.octet_length("shingles") / 8).alias("shared"))
-              .join(sizes, "doc_id").where(100 * F.col("shared") >= percent * F.col("n")))
-    return enough.select("doc_id", "n", "found").mapInPandas(
-        order, "doc_id long, n long, shingles binary, rarest array<struct<shingle: long, place: long>>")
+    def put_together(key: tuple, found: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
+        owners, ids = (np.frombuffer(b"".join(found[c]), np.int64) for c in ("owners", "shingles"))
+        counts = np.frombuffer(b"".join(found["counts"]), np.int32)
+        order = np.lexsort((ids, counts, owners))
+        owners, ids = owners[order], ids[order]
+        doc_ids, ns = sizes["doc_id"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)
+        starts, ends = np.searchsorted(owners, doc_ids), np.searchsorted(owners, doc_ids, side="right")
+        rows = []
+        for i in np.flatnonzero(100 * (ends - starts) >= percent * ns):
+            n, own = int(ns[i]), ids[starts[i]:ends[i]]
+            alone = n - len(own)
+            rare = own[:n * (100 - percent) // 100 + 1 - alone].tolist()
+            rows.append((doc_ids[i], n, np.sort(own).tobytes(),
+                         [{"shingle": shingle, "place": alone + k} for k, shingle in enumerate(rare)]))
+        return pd.DataFrame(rows, columns=["doc_id", "n", "shingles", "rarest"])
+
+    return (shared.groupBy("bucket")
+            .cogroup(sizes.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket"))
+            .applyInPandas(put_together, "doc_id long, n long, shingles binary, "
+                                         "rarest array<struct<shingle: long, place: long>>"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,12 +221,13 @@ def similarity_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
     sizes = shingle_counts(docs).checkpoint()
     total, documents = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     blocks = max(1, math.ceil(total / BLOCK_SHINGLES))
+    buckets = documents // BUCKET_DOCUMENTS | 1
 
     # Equal sets are one document from here on, the one with the smallest id.
     filled = sizes.where("n > 0")
     classes = filled.groupBy("n", "set_key").agg(F.min("doc_id").alias("first"))
-    shared = shared_shingles(docs, blocks, common_shingles(docs, documents))
-    sets = linkable_documents(shared, classes.select(F.col("first").alias("doc_id"), "n"), percent).checkpoint()
+    shared = shared_shingles(docs, blocks, buckets, common_shingles(docs, documents))
+    sets = linkable_documents(shared, classes.select(F.col("first").alias("doc_id"), "n"), buckets, percent).checkpoint()
     rare = sets.select("doc_id", "n", F.explode("rarest").alias("r")).select("doc_id", "n", "r.shingle", "r.place")
 
     # One partner for each rare shingle: the document in which it comes first.
