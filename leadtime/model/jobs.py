@@ -8,10 +8,11 @@ saved ``PipelineModel`` folders.
 
 from __future__ import annotations
 
+import logging
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,11 @@ from leadtime.plans.explore import build_exploration_dataset
 from leadtime.plans.prepare import prepare_delivery_dataset, refresh_delivery_datasets, train_valid_tables
 from leadtime.session import content_key, store_root
 from leadtime.sources import store
-from leadtime.sources.schemas import LABEL
+from leadtime.sources.schemas import CATEGORICAL_FEATURES, LABEL, NUMERICAL_FEATURES
 from leadtime.sources.tables import read_csv, read_source
 
+logger = logging.getLogger(__name__)
+
 # The search space of the parameter search.
 SEARCH_SPACE = {
     "max_iter": list(range(100, 501, 50)),
@@ -94,18 +97,19 @@ def draw_trials(n: int, seed: int = D.SEED, space=SEARCH_SPACE) -> list[dict]:
 
 
 def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str = D.EXPERIMENT_NAME,
-                        trials: int = 15, seed: int = D.SEED, parallelism: int = 8,
+                        trials: int = 15, seed: int = D.SEED, parallelism: int = 16,
                         root: str | None = None, space=SEARCH_SPACE) -> DataFrame:
     """Fit ``trials`` seeded parameter sets on the training rows, score each on the
     validation rows, save every model and append every trial to the trial log.
 
-    Each fit is a series of distributed jobs over the cached training rows; trials run
-    concurrently from a small thread pool, so the cluster stays busy while one trial's
-    driver waits between boosting rounds.  Returns this run's trials.
+    The features are fitted once for all trials.  Each fit is a series of distributed jobs over
+    the cached training features; trials run concurrently, the longest first, so the cluster
+    stays busy while one trial's driver waits between boosting rounds.  Returns this run's trials.
     """
     ms = model_store(spark, source_dir, root)
     train, valid = train_valid_tables(spark, source_dir)
-    rows = mp.training_frame(train, mp.FEATURES).persist()
+    features, rows = mp.fit_features(mp.training_frame(train, mp.FEATURES))
+    rows, valid = rows.persist(), features.transform(valid).select("features", LABEL).persist()
     rows.count()
     first_id = ms.next_trial_id()
     grid = draw_trials(trials, seed, space)
@@ -114,10 +118,11 @@ def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str =
         i, params = i_params
         path = ms.new_model_path("trial_models", f"{experiment}/{first_id + i}")
         try:
-            model = mp.delivery_pipeline(params, seed=seed).fit(rows)
-            rmse = rmse_of(model.transform(valid)).first()["rmse"]
-            model.write().save(path)
+            trees = mp.regressor(params, seed=seed).fit(rows)
+            rmse = rmse_of(trees.transform(valid)).first()["rmse"]
+            PipelineModel([*features.stages, trees]).write().save(path)
         except Exception:
+            logger.exception("trial %s of %s failed", first_id + i, experiment)
             # A trial that cannot be fitted or saved stays in the log as failed
             # (NULL rmse), so one bad trial does not lose the others.
             rmse = None
@@ -127,9 +132,11 @@ def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str =
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, trials))) as pool:
-            results = list(pool.map(run, enumerate(grid)))
+            longest_first = sorted(enumerate(grid), key=lambda trial: -trial[1]["max_iter"] * trial[1]["max_depth"])
+            results = sorted(pool.map(run, longest_first))
     finally:
         rows.unpersist()
+        valid.unpersist()
     log = spark.createDataFrame(results, "experiment string, trial_id bigint, max_iter int, "
                                 "step_size double, max_depth int, min_instances_per_node int, "
                                 "rmse double, model_path string, active boolean") \
@@ -184,7 +191,7 @@ def best_trial_per_experiment(spark: SparkSession, source_dir: str) -> DataFrame
 # ---------------------------------------------------------------- publish
 
 def _register(spark: SparkSession, source_dir: str, trials: DataFrame, experiment, model_name: str,
-              root: str | None) -> DataFrame:
+              root: str | None, refit: bool = True) -> DataFrame:
     winner = best_trials_of(trials, experiment, 1).first()
     if winner is None:
         raise ValueError(f"no active trial for experiment {experiment!r}")
@@ -192,8 +199,10 @@ def _register(spark: SparkSession, source_dir: str, trials: DataFrame, experimen
         raise ValueError(f"the best trial of experiment {winner['experiment']!r} has no rmse")
     params = {"max_iter": winner["max_iter"], "step_size": winner["step_size"],
               "max_depth": winner["max_depth"], "min_instances_per_node": winner["min_instances_per_node"]}
-    train, _ = train_valid_tables(spark, source_dir)
-    model = mp.fit(train, params)
+    if refit:
+        model = mp.fit(train_valid_tables(spark, source_dir)[0], params)
+    else:
+        model = PipelineModel.load(winner["model_path"])
     rec = model_store(spark, source_dir, root).publish(
         model, model_name, experiment=winner["experiment"], trial_id=winner["trial_id"], params=params)
     return spark.createDataFrame(
@@ -217,11 +226,10 @@ def end_to_end_training(spark: SparkSession, source_dir: str, experiment: str =
                         trials: int = 15, model_name: str = D.MODEL_NAME,
                         root: str | None = None, space=SEARCH_SPACE) -> DataFrame:
     """One scheduled run: refresh the delivery table and splits, search parameters,
-    then publish the best trial of this run's experiment."""
+    then publish the model of this run's best trial, which was fitted on the same rows."""
     refresh_delivery_datasets(spark, source_dir)
-    tune_delivery_model(spark, source_dir, experiment, trials, root=root, space=space)
-    ms = model_store(spark, source_dir, root)
-    return _register(spark, source_dir, ms.trials(), experiment, model_name, root)
+    tried = tune_delivery_model(spark, source_dir, experiment, trials, root=root, space=space)
+    return _register(spark, source_dir, tried, experiment, model_name, root, refit=False)
 
 
 def schedule_training(spark: SparkSession, source_dir: str, checkpoint_dir: str,
@@ -235,6 +243,12 @@ def schedule_training(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 # ---------------------------------------------------------------- score
 
+def typed_features(rows: DataFrame) -> DataFrame:
+    """The model's features in their declared types; a file may write a prefix as ``9350.0``."""
+    return rows.withColumns({c: F.col(c).cast("double") for c in NUMERICAL_FEATURES}
+                            | {c: F.col(c).cast("double").cast("int") for c in CATEGORICAL_FEATURES})
+
+
 def batch_score_file(spark: SparkSession, source_dir: str, input_path: str | None = None,
                      output_dir: str | None = None, keep=(), model_name: str = D.MODEL_NAME,
                      root: str | None = None) -> DataFrame:
@@ -245,7 +259,7 @@ def batch_score_file(spark: SparkSession, source_dir: str, input_path: str | Non
     target as a new committed version; ``keep`` names pass-through columns.
     """
     model = published_model(spark, source_dir, model_name, root)
-    rows = read_csv(spark, input_path) if input_path else train_valid_tables(spark, source_dir)[1]
+    rows = typed_features(read_csv(spark, input_path)) if input_path else train_valid_tables(spark, source_dir)[1]
     scored = mp.score(model, rows, keep=keep)
     out = output_dir or f"{store_root(spark)}/scored/{content_key(source_dir, input_path)}"
     return store.write_table(scored, out, fmt="csv")
@@ -320,7 +334,8 @@ def weekly_prediction_summary(spark: SparkSession, source_dir: str, start=D.BACK
     """Rows and mean predicted delivery days per backfill week, empty weeks included."""
     model = published_model(spark, source_dir, model_name, root)
     weeks = week_calendar(spark, start, end)
-    rows = monitor.in_weeks(model.transform(prepare_delivery_dataset(spark, source_dir)), weeks)
+    history = monitor.in_week_range(prepare_delivery_dataset(spark, source_dir), start, end)
+    rows = monitor.in_weeks(model.transform(history), weeks)
     agg = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("num_rows"),
                                          F.avg("prediction").alias("mean_prediction"))
     return weeks.join(agg, "week_start", "left").select(
@@ -337,7 +352,7 @@ def prediction_error_by_week(spark: SparkSession, source_dir: str, start=D.BACKF
     model got worse, not only whether its inputs moved."""
     model = published_model(spark, source_dir, model_name, root)
     weeks = week_calendar(spark, start, end)
-    scored = model.transform(prepare_delivery_dataset(spark, source_dir))
+    scored = model.transform(monitor.in_week_range(prepare_delivery_dataset(spark, source_dir), start, end))
     rows = monitor.in_weeks(scored, weeks).where(F.col(LABEL).isNotNull())
     err = F.col("prediction") - F.col(LABEL)
     agg = rows.groupBy("week_start").agg(
@@ -355,7 +370,7 @@ def weekly_drift_backfill(spark: SparkSession, source_dir: str, start=D.BACKFILL
     and data-quality metrics, and replace the metrics table with one row per week."""
     model = published_model(spark, source_dir, model_name, root)
     _, valid = train_valid_tables(spark, source_dir)
-    history = prepare_delivery_dataset(spark, source_dir)
+    history = monitor.in_week_range(prepare_delivery_dataset(spark, source_dir), start, end)
     # Each scored sample feeds several aggregates; checkpoint them so the model runs
     # once per sample instead of once per branch of the plan.
     base = model.transform(valid).select(*valid.columns, F.col("prediction").cast("double")).checkpoint()

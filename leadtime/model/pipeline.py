@@ -16,6 +16,8 @@ projection (no shuffle) shared by batch and streaming jobs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -32,6 +34,7 @@ FEATURES = (*CATEGORICAL_FEATURES, *NUMERICAL_FEATURES)
 # trees fit noise in small training sets.
 DEFAULT_PARAMS = {"max_iter": 50, "step_size": 0.05, "max_depth": 3, "min_instances_per_node": 10}
 DEFAULT_SMOOTHING = 10.0
+ROWS_PER_TASK = 50_000
 
 
 def feature_stages(categorical=CATEGORICAL_FEATURES, numerical=NUMERICAL_FEATURES,
@@ -72,12 +75,50 @@ def training_frame(train: DataFrame, columns, label: str = LABEL) -> DataFrame:
     return train.select(*columns, label).where(F.col(label).isNotNull())
 
 
+def _out_of_fold(rows: DataFrame, column: str, label: str, smoothing: float, folds: int = 5) -> DataFrame:
+    """``rows`` with ``<column>__te`` learned from the other folds only.
+
+    A row's own label never enters its encoding.  Sums per value and fold are subtracted from the
+    value's totals, so one aggregate serves all folds.
+    """
+    fold = F.pmod(F.xxhash64(*[c for c in rows.columns if "__" not in c]), F.lit(folds))
+    rows = rows.withColumn("__fold", fold)
+    sums = rows.groupBy(column, "__fold").agg(F.count(label).alias("__n"), F.sum(label).alias("__s"))
+    totals = sums.groupBy(column).agg(F.sum("__n").alias("__tn"), F.sum("__s").alias("__ts"))
+    mean = rows.agg(F.avg(label)).scalar()
+    others = (sums.alias("f").join(totals.alias("t"), F.col(f"f.{column}").eqNullSafe(F.col(f"t.{column}")))
+              .select(F.col(f"f.{column}").alias("__value"), F.col("__fold").alias("__of"),
+                      ((F.col("__ts") - F.col("__s") + smoothing * mean)
+                       / (F.col("__tn") - F.col("__n") + smoothing)).alias("__encoded")))
+    return (rows.join(others, F.col(column).eqNullSafe(F.col("__value")) & (F.col("__fold") == F.col("__of")))
+            .withColumn(f"{column}__te", F.col("__encoded"))
+            .drop("__fold", "__value", "__of", "__encoded"))
+
+
+def fit_features(rows: DataFrame, categorical=CATEGORICAL_FEATURES, numerical=NUMERICAL_FEATURES,
+                 label: str = LABEL, smoothing: float = DEFAULT_SMOOTHING) -> tuple[PipelineModel, DataFrame]:
+    """The fitted feature stages, and ``features`` and ``label`` of the rows to train on."""
+    model = Pipeline(stages=feature_stages(categorical, numerical, label, smoothing)).fit(rows)
+    stages = list(model.stages)
+    encoded = rows
+    if categorical:
+        encoded = stages.pop(0).transform(rows)
+        for column in categorical:
+            encoded = _out_of_fold(encoded, column, label, smoothing)
+    for stage in stages:
+        encoded = stage.transform(encoded)
+    # Boosting runs several jobs for each tree: no more tasks than the rows are worth.
+    tasks = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+    return model, encoded.select("features", label).coalesce(tasks)
+
+
 def fit(train: DataFrame, params: dict | None = None, categorical=CATEGORICAL_FEATURES,
         numerical=NUMERICAL_FEATURES, label: str = LABEL, seed: int = D.SEED) -> PipelineModel:
-    """Fit the pipeline; the training rows are cached for the boosting iterations."""
-    rows = training_frame(train, [*categorical, *numerical], label).persist()
+    """Fit features and regressor; the training features are cached for the boosting iterations."""
+    model, rows = fit_features(training_frame(train, [*categorical, *numerical], label), categorical, numerical, label)
+    rows = rows.persist()
     try:
-        return delivery_pipeline(params, categorical, numerical, label, seed).fit(rows)
+        return PipelineModel([*model.stages, regressor(params, label, seed).fit(rows)])
     finally:
         rows.unpersist()
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from leadtime.functions.calendar import monday_of
 from leadtime.functions.columns import parse_timestamp
@@ -21,8 +22,10 @@ from leadtime.sources.tables import read_source
 
 
 def seller_delivery_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery-day statistics per seller prefix of the delivery table, slowest first
-    by 90th percentile.
+    """Delivery-day statistics per seller prefix of the delivery table; ``rank`` 1 is the
+    slowest by 90th percentile, then mean.
+
+    The ranked table has one row per postal prefix, so one task can order it.
 
     Whole days are a small value domain, so the exact percentiles are one grouped
     aggregate whose buffers hold one entry per distinct day count.
@@ -31,17 +34,18 @@ def seller_delivery_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     q = exact_quantiles(delivery, "delivery_time", {"median_days": 0.5, "p90_days": 0.9},
                         ["seller_zip_code_prefix"], small_domain=True)
     means = delivery.groupBy("seller_zip_code_prefix").agg(F.avg("delivery_time").alias("mean_days"))
+    slowest = Window.orderBy(F.desc("p90_days"), F.desc("mean_days"), "seller_zip_code_prefix")
     return q.join(means, "seller_zip_code_prefix").select(
-        "seller_zip_code_prefix", F.col("n").cast("bigint").alias("rows"), "mean_days",
+        F.row_number().over(slowest).alias("rank"), "seller_zip_code_prefix", F.col("n").cast("bigint").alias("rows"), "mean_days",
         F.col("median_days").cast("double"), F.col("p90_days").cast("double"))
 
 
 def late_delivery_share_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders per purchase week and the share delivered after the estimated
-    day (delivery date later than the estimated date)."""
+    day (delivery date later than the estimated date).  Repeated rows of an order count once."""
     orders = read_source(spark, source_dir, "shop_orders").select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date")
+        "order_delivered_customer_date", "order_estimated_delivery_date").dropDuplicates(["order_id"])
     labelled = label_orders(orders).where(F.col("delivered").isNotNull())
     estimated = parse_timestamp("order_estimated_delivery_date").cast("date")
     late = F.col("delivered").cast("date") > estimated
@@ -81,13 +85,15 @@ def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ SQL statements of the results
 
 SELLER_DELIVERY_RANKING_SQL = DELIVERY_CTES_SQL + """
-SELECT seller_zip_code_prefix, count(*) AS rows, avg(delivery_time) AS mean_days,
+SELECT row_number() OVER (ORDER BY quantile_cont(delivery_time, 0.9) DESC, avg(delivery_time) DESC,
+                          seller_zip_code_prefix) AS rank,
+       seller_zip_code_prefix, count(*) AS rows, avg(delivery_time) AS mean_days,
        quantile_cont(delivery_time, 0.5) AS median_days, quantile_cont(delivery_time, 0.9) AS p90_days
-FROM delivery WHERE delivery_time IS NOT NULL GROUP BY 1"""
+FROM delivery WHERE delivery_time IS NOT NULL GROUP BY seller_zip_code_prefix"""
 
 LATE_DELIVERY_SHARE_BY_WEEK_SQL = """
 WITH o AS (
-  SELECT CAST(substr(order_purchase_timestamp, 1, 10) AS DATE) AS purchase_dt,
+  SELECT DISTINCT order_id, CAST(substr(order_purchase_timestamp, 1, 10) AS DATE) AS purchase_dt,
          CAST(CAST(order_delivered_customer_date AS TIMESTAMP) AS DATE) AS delivered_day,
          CAST(CAST(order_estimated_delivery_date AS TIMESTAMP) AS DATE) AS estimated_day
   FROM shop_orders WHERE order_delivered_customer_date IS NOT NULL)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.functions.calendar import monday_of, week_calendar
+from leadtime.functions.calendar import monday_of, week_calendar, week_range
 from leadtime.functions.columns import date_lit, is_finite, is_missing_cell, stand_in_prediction
 from leadtime.operators.drift import drift_report, to_long
 from leadtime.operators.filters import between_dates
@@ -118,7 +118,7 @@ def approx_coordinate_drift(spark: SparkSession, source_dir: str, grid: float =
     base_long = to_long(valid, cols)
     std = base_long.where(is_finite("value")).groupBy("column_name").agg(
         F.stddev_pop("value").alias("baseline_std"))
-    r = drift_report(snapped(valid), snapped(current), bucket_width=1.0)
+    r = drift_report(snapped(valid), snapped(current))
     dist = F.col("w_raw") / F.greatest(F.coalesce(F.col("baseline_std"), F.lit(0.0)), F.lit(0.001))
     return r.join(std, "column_name", "left").select(
         "column_name", "baseline_std", F.col("w_raw").alias("distance_raw"), dist.alias("distance"),
@@ -131,6 +131,16 @@ def _weeks(spark: SparkSession, start: str, end: str) -> DataFrame:
     return week_calendar(spark, start, end)
 
 
+def in_week_range(rows: DataFrame, start: str, end: str, date_col: str = "purchase_dt") -> DataFrame:
+    """Rows from the calendar's first Monday to its last Sunday.
+
+    The bounds are plain dates, so the Parquet scan skips row groups outside them; do this
+    before scoring.
+    """
+    first, last = week_range(start, end)
+    return rows.where(F.col(date_col).between(F.lit(first), F.lit(last)))
+
+
 def in_weeks(rows: DataFrame, weeks: DataFrame, date_col: str = "purchase_dt") -> DataFrame:
     """Rows keyed by the Monday of their week, restricted to the calendar's weeks.
 
@@ -144,7 +154,7 @@ def weekly_delivery_summary(spark: SparkSession, source_dir: str, start=D.BACKFI
                             end=D.BACKFILL_END) -> DataFrame:
     """Rows and mean delivery days per backfill week, empty weeks included."""
     weeks = _weeks(spark, start, end)
-    rows = in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
+    rows = in_weeks(in_week_range(prepare_delivery_dataset(spark, source_dir), start, end), weeks)
     agg = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("num_rows"),
                                          F.avg("delivery_time").alias("mean_delivery_time"))
     return weeks.join(agg, "week_start", "left").select(
@@ -157,7 +167,7 @@ def weekly_feature_drift(spark: SparkSession, source_dir: str, start=D.BACKFILL_
     """Week-by-week drift of each monitored feature against the validation baseline."""
     weeks = _weeks(spark, start, end)
     _, valid = train_valid_tables(spark, source_dir)
-    rows = in_weeks(prepare_delivery_dataset(spark, source_dir), weeks)
+    rows = in_weeks(in_week_range(prepare_delivery_dataset(spark, source_dir), start, end), weeks)
     r = drift_report(to_long(valid, FEATURES), to_long(rows, FEATURES, ["week_start"]),
                      by=["week_start"], categorical=CATEGORICAL)
     grid = weeks.select("week_start", "timestamp", F.explode(F.array(*[F.lit(c) for c in FEATURES]))
@@ -243,7 +253,7 @@ def weekly_drift_dry_run(spark: SparkSession, source_dir: str, start=D.BACKFILL_
     """The weekly metrics on a model-free stand-in prediction, to check the backfill
     end to end without a model."""
     _, valid = train_valid_tables(spark, source_dir)
-    history = prepare_delivery_dataset(spark, source_dir)
+    history = in_week_range(prepare_delivery_dataset(spark, source_dir), start, end)
     base = valid.withColumn("prediction", stand_in_prediction())
     hist = history.withColumn("prediction", stand_in_prediction())
     m = weekly_metrics(spark, base, hist, _weeks(spark, start, end))

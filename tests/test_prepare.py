@@ -165,7 +165,7 @@ def test_refresh_reflects_changed_sources(spark, sf001, scratch_root):
 
     source = tempfile.mkdtemp(prefix="sources-", dir=os.path.dirname(scratch_root))
     for table in ("shop_orders", "order_items", "sellers", "shop_customers", "geolocation"):
-        shutil.copy(f"{sf001}/{table}.parquet", f"{source}/{table}.parquet")
+        shutil.copyfile(f"{sf001}/{table}.parquet", f"{source}/{table}.parquet")
     first = P.refresh_delivery_datasets(spark, source, root=scratch_root).count()
     orders = pq.read_table(f"{source}/shop_orders.parquet")
     # The sources change: half of the orders are gone.  The copy was made by this test.
