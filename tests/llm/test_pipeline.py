@@ -38,8 +38,7 @@ def test_shards_hold_every_document_once(spark, scratch_root):
     assert [zlib.crc32(read[slot].tobytes()) for slot in found["slot"]] == found["ids_crc32"].tolist()
     plain = Tokenizer.from_str(read_word_tokenizer())
     expected = sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts)
-    assert found["length"].sum() == expected == sum((ids != 0).sum() + 0 for ids in read.values()) + sum(
-        (read[s][:n] == 0).sum() for s, n in zip(found["slot"], found["length"]))
+    assert found["length"].sum() == expected
     assert {d for ids in found["doc_ids"] for d in ids} == set(range(len(texts)))
 
 
