@@ -19,7 +19,11 @@ def col_(c) -> Column:
 
 
 def parse_timestamp(c) -> Column:
-    """Zone-less text ``YYYY-MM-DD HH:MM:SS`` -> TIMESTAMP_NTZ; NULL and junk give NULL."""
+    """Zone-less text ``YYYY-MM-DD HH:MM:SS`` -> TIMESTAMP_NTZ; NULL and junk give NULL.
+
+    One bad value thus doesn't stop a job over the whole history; ``validate_sources`` reports
+    such values and keeps their rows.
+    """
     return col_(c).try_cast("timestamp_ntz")
 
 

@@ -255,14 +255,16 @@ def batch_score_file(spark: SparkSession, source_dir: str, input_path: str | Non
     """Score a headed file of delivery features with the published model and write the
     features plus the unrounded ``prediction`` as a headed CSV.
 
-    Without ``input_path`` the validation rows are scored.  The output replaces the
-    target as a new committed version; ``keep`` names pass-through columns.
+    Without ``input_path`` the validation rows are scored; ``keep`` names pass-through columns.
+    ``output_dir`` must be a new folder, which then holds the CSV files and nothing else.
+    Without it the output replaces the stored scores as a new committed version.
     """
     model = published_model(spark, source_dir, model_name, root)
     rows = typed_features(read_csv(spark, input_path)) if input_path else train_valid_tables(spark, source_dir)[1]
     scored = mp.score(model, rows, keep=keep)
-    out = output_dir or f"{store_root(spark)}/scored/{content_key(source_dir, input_path)}"
-    return store.write_table(scored, out, fmt="csv")
+    if output_dir:
+        return store.write_csv(scored, output_dir)
+    return store.write_table(scored, f"{store_root(spark)}/scored/{content_key(source_dir, input_path)}", fmt="csv")
 
 
 def model_rmse(spark: SparkSession, source_dir: str, model_name: str = D.MODEL_NAME,
@@ -286,8 +288,15 @@ def mean_predictor_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, source_dir: str, model_name: str = D.MODEL_NAME,
                        root: str | None = None) -> DataFrame:
-    """Importance of each input feature of the published model, scaled to sum to 100."""
-    model = published_model(spark, source_dir, model_name, root)
+    """Importance of each input feature of the trained model, scaled to sum to 100.
+
+    It explains the newest model of ``train_delivery_model``, whatever a parameter search has
+    published since.  Where there is none, one with the default parameters is fitted and kept
+    under a name of its own, so the published model stays in place.
+    """
+    model = model_store(spark, source_dir, root).load(model_name, searched=False)
+    if model is None:
+        model = published_model(spark, source_dir, f"{model_name}-default", root)
     return spark.createDataFrame(mp.feature_importances(model), "feature string, importance double")
 
 

@@ -52,10 +52,6 @@ def threshold_trim(df: DataFrame, column: str, threshold) -> DataFrame:
     return df.where(F.col(column) <= t)
 
 
-def drop_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def status_equals(df: DataFrame, column: str = "order_status", status: str = "delivered") -> DataFrame:
     """Exact, case-sensitive status match."""
     return df.where(F.col(column) == F.lit(status))

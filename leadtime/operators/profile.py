@@ -146,7 +146,7 @@ def long_values(df: DataFrame, columns: list[str], table_name: str | None = None
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if column_kind(f.dataType) == "numeric"]
+    return select_by_kind(df, "numeric").columns
 
 
 def numeric_summary(tables: dict[str, DataFrame]) -> DataFrame:

@@ -98,22 +98,22 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_a"),
         *(extra or []))
-    extra_names = [c for c in raw_stats.columns if c not in (*key, "n", "_a")]
-    stats = raw_stats
+    # One row per group: its figures travel with the brackets, so the input isn't read again for them.
+    figures = ["n", *[c for c in raw_stats.columns if c not in (*key, "n", "_a")]]
     bracket_cols = []
     for i, k in enumerate(names):
         r1, r2 = _ranks(F.col("n"), probs[k])
         bracket_cols += [F.col("_a")[i].alias(f"_lo{i}"),
                          F.col("_a")[len(names) + i].alias(f"_hi{i}"),
                          r1.alias(f"_r1_{i}"), r2.alias(f"_r2_{i}")]
-    stats = stats.select(*key, "n", *bracket_cols)
+    stats = raw_stats.select(*key, *figures, *bracket_cols)
     if not by:
         # One row; its size is fixed, so broadcasting it is always safe.
         stats = F.broadcast(stats)
 
     # Count the values below and up to each bracket to prove it holds both ranks.
     checked = counts.join(stats, key).groupBy(*key).agg(
-        F.first("n").alias("n"),
+        *[F.first(c).alias(c) for c in figures],
         *[F.first(c).alias(c) for i in range(len(names))
           for c in (f"_lo{i}", f"_hi{i}", f"_r1_{i}", f"_r2_{i}")],
         *[F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), F.col("_c")).otherwise(0)).alias(f"_below{i}")
@@ -130,8 +130,8 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
             F.when(ok, F.col(f"_hi{i}")).otherwise(F.lit(_INF)).alias("hi"),
             F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).cast("bigint").alias("base"),
             F.col(f"_r1_{i}").alias("r1"), F.col(f"_r2_{i}").alias("r2")))
-    brackets = checked.select(*key, "n", F.explode(F.array(*targets)).alias("b")).select(
-        *key, "n", "b.*")
+    brackets = checked.select(*key, *figures, F.explode(F.array(*targets)).alias("b")).select(
+        *key, *figures, "b.*")
 
     cand = counts.join(brackets, key).where(F.col("_v").between(F.col("lo"), F.col("hi")))
     w = (Window.partitionBy(*key, "t").orderBy("_v")
@@ -141,15 +141,14 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
     hit1 = (F.col("_start") <= F.col("r1")) & (F.col("r1") <= F.col("_end"))
     hit2 = (F.col("_start") <= F.col("r2")) & (F.col("r2") <= F.col("_end"))
     picked = ranked.groupBy(*key, "t").agg(
-        F.first("n").alias("n"),
+        *[F.first(c).alias(c) for c in figures],
         F.max(F.when(hit1, F.col("_v"))).alias("x1"),
         F.max(F.when(hit2, F.col("_v"))).alias("x2"))
     out = picked.groupBy(*key).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("t") == i, _interpolate(F.col("n"), probs[k], F.col("x1"), F.col("x2"))))
-          .alias(k) for i, k in enumerate(names)])
-    if extra_names:
-        out = out.join(raw_stats.select(*key, *extra_names), key)
+          .alias(k) for i, k in enumerate(names)],
+        *[F.first(c).alias(c) for c in figures[1:]])
     if not by:
         out = out.drop("_g")
     return out

@@ -16,8 +16,8 @@ from leadtime.operators.profile import column_kind, long_values, missing_cells
 from leadtime.operators.quantiles import approx_quantiles, exact_quantiles
 from leadtime.session import content_key, store_root
 from leadtime.sources import store
-from leadtime.sources.schemas import TIMESTAMP_SUFFIXES
-from leadtime.sources.tables import read_source, read_sources
+from leadtime.sources.schemas import SOURCE_TABLES, TIMESTAMP_SUFFIXES
+from leadtime.sources.tables import read_source, read_sources, source_format, source_path
 
 ORDER_TIMESTAMP_COLUMNS = ("order_purchase_timestamp", "order_approved_at",
                            "order_delivered_carrier_date", "order_delivered_customer_date",
@@ -54,9 +54,17 @@ def approx_column_profile(spark: SparkSession, source_dir: str, rsd: float = 0.0
 
 
 def typed_column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each source column with its 1-based position and kind (numeric, string, other)."""
+    """Each source column with its 1-based position and kind (numeric, string, other).
+
+    Parquet files are listed by the schema stored in them, so a file that differs from the
+    declared one shows.  CSV files store no types and are listed as declared.
+    """
     rows = []
-    for name, df in read_sources(spark, source_dir).items():
+    for name in SOURCE_TABLES:
+        if source_format(spark, source_dir, name) == "parquet":
+            df = spark.read.parquet(source_path(source_dir, name))
+        else:
+            df = read_source(spark, source_dir, name)
         for pos, f in enumerate(df.schema.fields, start=1):
             rows.append((name, f.name, pos, column_kind(f.dataType)))
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, kind string")
@@ -179,11 +187,10 @@ def quarantine_rows(df: DataFrame) -> DataFrame:
 
     ``df`` carries the file-order columns of ``read_source(with_file_order=True)``.
     Per-cell problems are a filter over an exploded list of failed checks.  Repeated
-    rows: one grouping by every column finds each distinct row's first copy (the
-    smallest file position, a map-side combinable ``min``); every other copy is a
-    repeat, found by an anti join on the (file, row) position.  Positions are unique,
-    so that join has no hot key even when one row has millions of copies, and the
-    copies are never gathered or generated in one task.
+    rows: one grouping by every column finds the rows with more than one copy and the
+    first copy of each (the smallest file position).  Only these go back to the data,
+    where every later copy is a repeat.  They are few in a sound table, so adaptive
+    execution broadcasts them; when they are many it splits the copies of a hot row.
     """
     cols = [c for c in df.columns if c not in ORDER_COLUMNS]
     data = df.select(*cols)
@@ -192,10 +199,14 @@ def quarantine_rows(df: DataFrame) -> DataFrame:
                                                       F.lit(p).alias("problem")))
                                 for c, p, pred in checks]), lambda x: x.isNotNull())
     cell = data.select("*", F.explode(failed).alias("_p")).select(*cols, "_p.column_name", "_p.problem")
-    firsts = df.groupBy(*cols).agg(F.min(F.struct(*ORDER_COLUMNS)).alias("_first")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS])
-    copies = df.join(firsts, list(ORDER_COLUMNS), "left_anti").select(
-        *cols, F.lit(None).cast("string").alias("column_name"), F.lit("repeated_row").alias("problem"))
+    place = F.struct(*ORDER_COLUMNS)
+    repeated = df.groupBy(*cols).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies")).where(
+        "_copies > 1")
+    same_row = [F.col(f"row.{c}").eqNullSafe(F.col(f"repeated.{c}")) for c in cols]
+    copies = (df.withColumn("_place", place).alias("row").join(repeated.alias("repeated"), same_row)
+              .where("_place <> _first")
+              .select(*[f"row.{c}" for c in cols], F.lit(None).cast("string").alias("column_name"),
+                      F.lit("repeated_row").alias("problem")))
     return cell.unionByName(copies)
 
 

@@ -58,6 +58,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 # The eleven marketplace sources, in catalogue order.
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Tables with free text, whose quoted fields may hold line breaks.
+FREE_TEXT_TABLES: tuple[str, ...] = ("order_reviews", "score_requests")
+
 # Derived tables.
 DELIVERY_SCHEMA = _schema(
     ("seller_zip_code_prefix", I), ("customer_lat", D), ("customer_lng", D),

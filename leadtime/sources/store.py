@@ -67,6 +67,15 @@ def read_table(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema
     return _read_version(spark, _version_path(table_dir, version), fmt, schema)
 
 
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as headed CSV files in the new folder ``path`` and return the stored rows.
+
+    Quoting lets multi-line text survive.  An existing folder is an error, never replaced.
+    """
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    return _read_version(df.sparkSession, path, "csv", df.schema)
+
+
 def write_table(df: DataFrame, table_dir: str, partition_by=None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new committed version and return the stored rows.
 
@@ -76,14 +85,13 @@ def write_table(df: DataFrame, table_dir: str, partition_by=None, fmt: str = "pa
     """
     spark = df.sparkSession
     path = _version_path(table_dir, _new_version())
+    if fmt == "csv":
+        return write_csv(df, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
-    else:
-        writer.parquet(path)
-    return _read_version(spark, path, fmt, df.schema if fmt == "csv" else None)
+    writer.parquet(path)
+    return _read_version(spark, path, fmt)
 
 
 def read_or_build(spark: SparkSession, table_dir: str, build, overwrite: bool = False) -> DataFrame:

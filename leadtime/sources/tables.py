@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from leadtime.sources.schemas import FREE_TEXT_TABLES, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 def source_path(folder: str, table: str, suffix: str = ".parquet", prefix: str = "") -> str:
@@ -20,15 +20,16 @@ def source_path(folder: str, table: str, suffix: str = ".parquet", prefix: str =
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, date_column: str | None = None,
-             start=None, end=None) -> DataFrame:
-    """Headed CSV; quoted fields may hold line breaks and doubled quotes.
+             start=None, end=None, multi_line: bool = True) -> DataFrame:
+    """Headed CSV; quoted fields may hold doubled quotes and, with ``multi_line``, line breaks.
 
+    A file with line breaks in fields can't be split and is read by one task.
     With a schema no inference pass is made; without one types are inferred, as for an
     unknown export.  With ``date_column`` and both bounds, rows whose time falls outside
     [start 00:00:00, end 00:00:00) are dropped (NULL times stay), as the preparation
     window does.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
               .option("escape", '"').option("quote", '"').option("mode", "PERMISSIVE"))
     if schema is not None:
         df = reader.schema(schema).csv(path)
@@ -41,6 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema=None, date_column: str | Non
     return df
 
 
+def may_hold_line_breaks(table: str) -> bool:
+    """Whether fields of a table's CSV export may span lines: free text and unknown tables."""
+    return table in FREE_TEXT_TABLES or table not in SOURCE_SCHEMAS
+
+
 def source_format(spark: SparkSession, folder: str, table: str) -> str:
     """'parquet' when ``<table>.parquet`` exists in the folder, else 'csv' when
     ``<table>.csv`` does, else 'parquet'."""
@@ -58,16 +64,17 @@ def read_source(spark: SparkSession, folder: str, table: str, fmt: str | None =
     ``fmt`` is 'parquet', 'csv' or None to use whichever file the folder holds.
     ``with_file_order`` adds ``_file_path`` and ``_row_index``: the position of each
     row in its file, which defines "first in file order".  Parquet provides the row
-    index; a multi-line CSV file is never split, so one task reads it in order and a
-    monotonically increasing id orders its rows.
+    index; in CSV files it is the start of the row's split and an increasing id, as a
+    task reads each split in order.
     """
     fmt = fmt or source_format(spark, folder, table)
     schema = SOURCE_SCHEMAS.get(table)
     if fmt == "csv":
-        df = read_csv(spark, source_path(folder, table, ".csv"), schema)
+        df = read_csv(spark, source_path(folder, table, ".csv"), schema, multi_line=may_hold_line_breaks(table))
         if with_file_order:
             df = df.select("*", F.col("_metadata.file_path").alias("_file_path"),
-                           F.monotonically_increasing_id().alias("_row_index"))
+                           F.struct(F.col("_metadata.file_block_start").alias("split"),
+                                    F.monotonically_increasing_id().alias("row")).alias("_row_index"))
         return df
     reader = spark.read
     if schema is not None:
@@ -118,6 +125,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, on any file system Spark can read, unless it exists."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def discover_tables(spark: SparkSession, folder: str, suffix: str = ".parquet", prefix: str = "") -> list[str]:
     """Table names of the files (or part-file folders) in ``folder``."""
     names = []
@@ -143,7 +156,7 @@ def load_source_catalog(spark: SparkSession, folder: str, tables=SOURCE_TABLES,
     for name in wanted:
         path = source_path(folder, name, suffix, prefix)
         if suffix.endswith(".csv"):
-            df = read_csv(spark, path, SOURCE_SCHEMAS.get(name))
+            df = read_csv(spark, path, SOURCE_SCHEMAS.get(name), multi_line=may_hold_line_breaks(name))
         elif name in SOURCE_SCHEMAS:
             df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
         else:
