@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm.text import held_out, read_table
+from leadtime.llm.text import held_out, read_table, row_key, without_rows
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -126,9 +126,10 @@ def identify_languages(docs: DataFrame, languages: list[str], profiles: np.ndarr
 
 def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``docs`` without texts in no known language or in a mixture without a main language."""
-    rejected = identify_languages(docs, *learn_profiles(docs)).where(
-        (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key("doc_id", "text").alias("doc_id"), "text")
+    rejected = identify_languages(keyed, *learn_profiles(docs)).where(
+        (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
+    return without_rows(docs, rejected.select(F.col("doc_id").alias("row_key")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,6 +161,9 @@ def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percen
         counts = np.frombuffer(b"".join(found["counts"]), np.int32)
         order = np.lexsort((ids, counts, owners))
         owners, ids = owners[order], ids[order]
+        # A repeated row has brought the same shingles again.
+        new = np.r_[True, (owners[1:] != owners[:-1]) | (ids[1:] != ids[:-1])][:len(owners)]
+        owners, ids = owners[new], ids[new]
         doc_ids, ns = sizes["doc_id"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)
         starts, ends = np.searchsorted(owners, doc_ids), np.searchsorted(owners, doc_ids, side="right")
         rows = []
@@ -213,8 +216,8 @@ def similarity_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents link when their shingle sets have a Jaccard index of ``percent`` / 100 or more;
     ``component_id`` is the smallest ``doc_id`` reachable by links, its own included.  Null texts
-    and texts without words have no shingles and link with nothing.  ``doc_id`` must be a key;
-    rows without one are left out.
+    and texts without words have no shingles and link with nothing.  Repeated rows each get the
+    same result.  One ``doc_id`` must not stand for different texts; rows without one are left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.where("doc_id is not null")

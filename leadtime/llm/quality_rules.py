@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm.text import (let, lower_ascii, read_table, row_key, strip_blanks, word_chars,
-                               words)
+from leadtime.llm.text import (let, lower_ascii, read_table, row_key, strip_blanks, without_rows,
+                               word_chars, words)
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -94,7 +94,7 @@ def boilerplate_chars(docs: DataFrame, host: str, max_host_documents: int) -> Da
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 10,
                      max_repeat_percent: int = 20, max_host_documents: int = 100,
                      min_left_percent: int = 10) -> DataFrame:
-    """One row per document: its counts, ``base_failed`` and ``kept``.
+    """One row per document: its counts, ``base_failed``, ``kept`` and ``row_key``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` percent of words in repeated windows.  A document is kept when it
@@ -116,13 +116,12 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 10,
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * left >= min_left_percent * F.col("word_chars")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept"))
+                    "base_failed", "kept", "row_key"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the quality rules reject."""
-    rejected = quality_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, quality_verdicts(docs).where("not kept").select("row_key"))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

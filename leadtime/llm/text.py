@@ -52,6 +52,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def row_key(*columns: str) -> Column:
+def row_key(*columns: str | Column) -> Column:
     """A 64-bit key of a row's identity that is never null."""
     return F.xxhash64(*columns)
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is in ``rejected.row_key``.
+
+    Rows without a ``doc_id`` go like any other, and a rejected text takes no other text of its
+    ``doc_id`` along.
+    """
+    keys = rejected.select(F.col("row_key").alias("__rejected"))
+    return docs.join(keys, row_key(docs["doc_id"], docs["text"]) == F.col("__rejected"), "left_anti")

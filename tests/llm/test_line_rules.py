@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import spark
 from corpus import ODD_TEXTS, documents, rows
+from leadtime.llm.language_id import keep_known_languages
 from leadtime.llm.line_dedup import dedup_lines, document_line_dedup
 from leadtime.llm.quality_rules import document_quality_rules, keep_good_documents, quality_verdicts
 
@@ -65,6 +67,14 @@ def test_copies_are_not_boilerplate(spark):
     assert keep_good_documents(docs).count() == 20
 
 
+def test_filters_judge_rows_not_ids(spark):
+    good = "the old house by the river was sold to a young family from the next town last week"
+    docs = documents(spark, [good, "too short"]).withColumn("doc_id", F.lit(None).cast("long"))
+    same_id = documents(spark, [good, "12"]).withColumn("doc_id", F.lit(7).cast("long"))
+    assert rows(keep_good_documents(docs.union(same_id)), "text") == [(good,), (good,)]
+    assert rows(keep_known_languages(docs.union(same_id)), "text") == [(good,), (good,), ("too short",)]
+
+
 def plain_dedup(texts, min_documents):
     def key(line):
         return re.sub(r"[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

@@ -67,6 +67,14 @@ def test_short_texts_ties_and_odd_texts(spark):
     assert kept.count() == len({c for _, _, c in brute_classes(dict(enumerate(texts)))})
 
 
+def test_repeated_rows_get_the_same_class(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base), " ".join([*base[:58], "x"]), " ".join(base[30:]), "a b c d e f g", *ODD_TEXTS]
+    docs = documents(spark, texts)
+    found = rows(similarity_classes(docs.union(docs).union(docs)), "doc_id", "n_shingles", "component_id")
+    assert found == sorted(3 * brute_classes(dict(enumerate(texts))), key=repr)
+
+
 def test_no_documents(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
     assert similarity_classes(documents(spark, [None, ""])).count() == 2
