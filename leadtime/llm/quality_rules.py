@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.text import (let, lower_ascii, read_table, row_key, strip_blanks, without_rows,
                                word_chars, words)
+from leadtime.session import ensure_checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -69,26 +70,31 @@ def document_statistics(text: Column) -> dict[str, Column]:
     }
 
 
-def boilerplate_chars(docs: DataFrame, host: str, max_host_documents: int) -> DataFrame:
-    """Per document (``row_key``), the characters on lines its host repeats too often.
+def boilerplate_lines(docs: DataFrame, passing: DataFrame, host: str, max_host_documents: int) -> DataFrame:
+    """Where documents have lines that their host repeats too often: ``row_key``, ``position``, ``chars``.
 
     A line is compared without case and outer blanks.  Exact copies of a text count as one
-    document, so a copied page doesn't turn its own lines into boilerplate.
+    document, so a copied page doesn't turn its own lines into boilerplate.  The first occurrence
+    in a document of ``passing`` (``row_key``) is spared: of many near copies one stays whole.
     """
-    lines = (docs.select(row_key("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"),
+    lines = (docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"),
                          F.col(host).alias("host"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-             .select("row_key", "text_key", "position", word_chars(F.col("line")).alias("chars"),
+             .select("doc_id", "row_key", "text_key", "position", word_chars(F.col("line")).alias("chars"),
                      F.xxhash64("host", lower_ascii(strip_blanks(F.col("line")))).alias("line_key"))
              .where("chars > 0"))
     frequent = (lines.groupBy("line_key", "text_key").agg(F.lit(1).alias("one"))
                 .groupBy("line_key").agg(F.count("one").alias("documents"))
                 .where(F.col("documents") > max_host_documents)
                 .select("line_key", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")))
-    return (lines.withColumn("slice", F.pmod("row_key", F.lit(SLICES)).cast("int"))
-            .join(frequent, ["line_key", "slice"])
-            # A repeated row has the same key: count each of its lines once.
-            .groupBy("row_key", "position").agg(F.max("chars").alias("chars"))
-            .groupBy("row_key").agg(F.sum("chars").alias("boilerplate_chars")))
+    found = (lines.withColumn("slice", F.pmod("row_key", F.lit(SLICES)).cast("int"))
+             .join(frequent, ["line_key", "slice"])
+             .select("line_key", "doc_id", "row_key", "position", "chars").checkpoint())
+    first = (found.join(passing, "row_key", "left_semi")
+             .groupBy("line_key").agg(F.min(F.struct("doc_id", "row_key", "position")).alias("first"))
+             .select("first.row_key", "first.position"))
+    # A repeated row has the same key: count each of its lines once.
+    return (found.join(first, ["row_key", "position"], "left_anti")
+            .groupBy("row_key", "position").agg(F.max("chars").alias("chars")))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 10,
@@ -99,22 +105,27 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 10,
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` percent of words in repeated windows.  A document is kept when it
     passes and at least ``min_left_percent`` percent of its characters remain after removing
-    lines found in more than ``max_host_documents`` different texts of its host.
+    lines found in more than ``max_host_documents`` different texts of its host.  Such a line
+    counts as the document's own where it comes first (smallest ``doc_id``, then position) among
+    the documents that pass.
 
     Null and empty texts have zero counts and fail.  Rows without a host form one host.
     Repeated rows each get the same verdict.  An empty table gives an empty result.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     stats = document_statistics(F.col("text"))
+    failed = ((F.col("n_words") < min_words)
+              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     measured = (docs.select("doc_id", row_key("doc_id", "text").alias("row_key"),
                             *[column.alias(name) for name, column in stats.items()])
                 .select("doc_id", "row_key", "counts.n_words", "word_chars", "n_symbols", "n_dup_lines",
-                        "counts.n_repeat_words"))
-    failed = ((F.col("n_words") < min_words)
-              | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+                        "counts.n_repeat_words")
+                .withColumn("base_failed", failed).checkpoint())
+    boilerplate = (boilerplate_lines(docs, measured.where("not base_failed"), host, max_host_documents)
+                   .groupBy("row_key").agg(F.sum("chars").alias("boilerplate_chars")))
     left = F.col("word_chars") - F.coalesce("boilerplate_chars", F.lit(0))
-    return (measured.join(boilerplate_chars(docs, host, max_host_documents), "row_key", "left")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (100 * left >= min_left_percent * F.col("word_chars")))
+    return (measured.join(boilerplate, "row_key", "left")
+            .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("word_chars")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "row_key"))
 

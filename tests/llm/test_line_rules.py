@@ -67,6 +67,14 @@ def test_copies_are_not_boilerplate(spark):
     assert keep_good_documents(docs).count() == 20
 
 
+def test_one_of_many_near_copies_stays(spark):
+    page = "\n".join(" ".join(f"w{line}x{k}" for k in range(12)) for line in range(10))
+    # Made up: the first text fails for its repetition, so it can't stand for the others.
+    texts = [f"{page}\n{page}", *(f"{page}\nday {i}" for i in range(120))]
+    docs = documents(spark, texts).repartition(4)
+    assert rows(keep_good_documents(docs), "doc_id") == [(1,)]
+
+
 def test_filters_judge_rows_not_ids(spark):
     good = "the old house by the river was sold to a young family from the next town last week"
     docs = documents(spark, [good, "too short"]).withColumn("doc_id", F.lit(None).cast("long"))
