@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm.components import connected_components
-from leadtime.llm.text import read_table
+from leadtime.llm.text import read_table, row_key, without_rows
 from leadtime.session import ensure_checkpoint_dir
 
 WIDTH = 5
@@ -71,13 +71,18 @@ def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def shingle_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the size ``n`` of its set and a hash ``set_key`` equal for equal sets."""
+    """``row_key``, ``doc_id``, the size ``n`` of its set and a hash ``set_key`` equal for equal sets."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts(batches):
             sets = [shingle_hashes(text) for text in part["text"]]
-            yield pd.DataFrame({"doc_id": part["doc_id"].array, "n": [len(s) for s in sets],
+            yield pd.DataFrame({"row_key": part["row_key"].array, "has_id": part["has_id"].array, "id": part["id"].array,
+                                "n": [len(s) for s in sets],
                                 "set_key": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets]})
-    return docs.select("doc_id", "text").mapInPandas(count, "doc_id long, n long, set_key long")
+    # A column with nulls would reach pandas as floats, which can't hold every id.
+    return (docs.select("row_key", F.col("doc_id").isNotNull().alias("has_id"),
+                        F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), "text")
+            .mapInPandas(count, "row_key long, has_id boolean, id long, n long, set_key long")
+            .select("row_key", F.when(F.col("has_id"), F.col("id")).alias("doc_id"), "n", "set_key"))
 
 
 def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
@@ -86,7 +91,7 @@ def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
     They are known to be shared, so they needn't meet in one block.  Missing one only makes a
     block larger; it changes no result.
     """
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < SAMPLE / max(documents, 1) * (1 << 30))
+    chosen = docs.where(F.pmod(F.xxhash64("row_key"), F.lit(1 << 30)) < SAMPLE / max(documents, 1) * (1 << 30))
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         found, times = np.unique(np.concatenate([shingle_hashes(text) for text in group["text"]]), return_counts=True)
@@ -99,7 +104,7 @@ def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
 def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarray) -> DataFrame:
     """The shingles that more than one document has, one row per column block and ``bucket``.
 
-    A document is in the bucket ``doc_id`` modulo ``buckets``.  ``owners`` (64-bit ``doc_id``),
+    A document is in the bucket ``row_key`` modulo ``buckets``.  ``owners`` (64-bit ``row_key``),
     ``shingles`` (64 bits: the block and 32 bits of the hash) and ``counts`` (32 bits: how many
     documents have the shingle) run in parallel.
     """
@@ -107,7 +112,7 @@ def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarr
         for turn, part in enumerate(parts(batches)):
             sets = [shingle_hashes(text) for text in part["text"]]
             hashes = np.concatenate(sets)
-            owners = np.repeat(part["doc_id"].to_numpy(np.int64), [len(s) for s in sets])
+            owners = np.repeat(part["row_key"].to_numpy(np.int64), [len(s) for s in sets])
             everywhere = np.isin(hashes, common)
             column = ((hashes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
             rows = []
@@ -145,14 +150,14 @@ def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarr
         return pd.DataFrame([(i, owners[run].tobytes(), ids[run].tobytes(), counts[run].tobytes()) for i, run in runs],
                             columns=["bucket", "owners", "shingles", "counts"])
 
-    return (docs.select("doc_id", "text").mapInPandas(cut, "block int, common boolean, owners binary, hashes binary")
+    return (docs.select("row_key", "text").mapInPandas(cut, "block int, common boolean, owners binary, hashes binary")
             .groupBy("block").applyInPandas(count, "bucket long, owners binary, shingles binary, counts binary"))
 
 
 def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Documents of ``sizes`` with enough shared shingles for a partner.
 
-    Columns: ``doc_id``, ``n``, its sorted shared ``shingles`` and the ``rarest`` of them, as
+    Columns: ``row_key``, ``n``, its sorted shared ``shingles`` and the ``rarest`` of them, as
     (``shingle``, ``place``), among which a similar document must have one; places count the
     document's own shingles first.
     """
@@ -164,20 +169,20 @@ def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percen
         # A repeated row has brought the same shingles again.
         new = np.r_[True, (owners[1:] != owners[:-1]) | (ids[1:] != ids[:-1])][:len(owners)]
         owners, ids = owners[new], ids[new]
-        doc_ids, ns = sizes["doc_id"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)
-        starts, ends = np.searchsorted(owners, doc_ids), np.searchsorted(owners, doc_ids, side="right")
+        keys, ns = sizes["row_key"].to_numpy(np.int64), sizes["n"].to_numpy(np.int64)
+        starts, ends = np.searchsorted(owners, keys), np.searchsorted(owners, keys, side="right")
         rows = []
         for i in np.flatnonzero(100 * (ends - starts) >= percent * ns):
             n, own = int(ns[i]), ids[starts[i]:ends[i]]
             alone = n - len(own)
             rare = own[:n * (100 - percent) // 100 + 1 - alone].tolist()
-            rows.append((doc_ids[i], n, np.sort(own).tobytes(),
+            rows.append((keys[i], n, np.sort(own).tobytes(),
                          [{"shingle": shingle, "place": alone + k} for k, shingle in enumerate(rare)]))
-        return pd.DataFrame(rows, columns=["doc_id", "n", "shingles", "rarest"])
+        return pd.DataFrame(rows, columns=["row_key", "n", "shingles", "rarest"])
 
     return (shared.groupBy("bucket")
-            .cogroup(sizes.withColumn("bucket", F.pmod("doc_id", F.lit(buckets))).groupBy("bucket"))
-            .applyInPandas(put_together, "doc_id long, n long, shingles binary, "
+            .cogroup(sizes.withColumn("bucket", F.pmod("row_key", F.lit(buckets))).groupBy("bucket"))
+            .applyInPandas(put_together, "row_key long, n long, shingles binary, "
                                          "rarest array<struct<shingle: long, place: long>>"))
 
 
@@ -192,7 +197,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.loc[keep, ["a", "b"]]
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"),
+        return sets.select(F.col("row_key").alias(name), F.col("n").alias(f"n_{name}"),
                            F.col("shingles").alias(f"set_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", "set_a", "set_b", (F.col("n_a") + F.col("n_b")).alias("total"))
@@ -212,15 +217,19 @@ def room_for_overlap(percent: int):
 
 
 def similarity_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``row_key`` and ``component_key`` of every document.
 
     Documents link when their shingle sets have a Jaccard index of ``percent`` / 100 or more;
     ``component_id`` is the smallest ``doc_id`` reachable by links, its own included.  Null texts
     and texts without words have no shingles and link with nothing.  Repeated rows each get the
-    same result.  One ``doc_id`` must not stand for different texts; rows without one are left out.
+    same result.
+
+    Documents are told apart by ``row_key``, so one ``doc_id`` may stand for several texts.
+    ``component_key`` is the key of the document that ``component_id`` names; in a class without
+    any ``doc_id`` only the key is set.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.where("doc_id is not null")
+    docs = docs.select(row_key("doc_id", "text").alias("row_key"), "doc_id", "text")
     sizes = shingle_counts(docs).checkpoint()
     total, documents = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     blocks = max(1, math.ceil(total / BLOCK_SHINGLES))
@@ -228,44 +237,53 @@ def similarity_classes(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     # Equal sets are one document from here on, the one with the smallest id.
     filled = sizes.where("n > 0")
-    classes = filled.groupBy("n", "set_key").agg(F.min("doc_id").alias("first"))
+    head = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    classes = (filled.groupBy("n", "set_key").agg(F.min(head).alias("head"))
+               .withColumn("first", F.col("head.row_key")))
     shared = shared_shingles(docs, blocks, buckets, common_shingles(docs, documents))
-    sets = linkable_documents(shared, classes.select(F.col("first").alias("doc_id"), "n"), buckets, percent).checkpoint()
-    rare = sets.select("doc_id", "n", F.explode("rarest").alias("r")).select("doc_id", "n", "r.shingle", "r.place")
+    sets = linkable_documents(shared, classes.select(F.col("first").alias("row_key"), "n"), buckets, percent).checkpoint()
+    rare = sets.select("row_key", "n", F.explode("rarest").alias("r")).select("row_key", "n", "r.shingle", "r.place")
 
     # One partner for each rare shingle: the document in which it comes first.
-    hubs = rare.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "n")).alias("hub")).select(
+    hubs = rare.groupBy("shingle").agg(F.min(F.struct("place", "row_key", "n")).alias("hub")).select(
         "shingle", "hub.*")
-    stars = (rare.alias("x").join(hubs.alias("y"), "shingle").where("x.doc_id <> y.doc_id")
+    stars = (rare.alias("x").join(hubs.alias("y"), "shingle").where("x.row_key <> y.row_key")
              .where(room_for_overlap(percent))
-             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+             .select(F.least("x.row_key", "y.row_key").alias("a"), F.greatest("x.row_key", "y.row_key").alias("b")).distinct())
     near = connected_components(verified(stars, sets, percent))
 
     # What is left are pairs between different classes, found from the side of the smaller ones.
-    labelled = (rare.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
+    labelled = (rare.join(near.withColumnRenamed("node", "row_key"), "row_key", "left")
+                .withColumn("component", F.coalesce("component", "row_key")))
     main = (labelled.groupBy("shingle", "component").agg(F.count("n").alias("documents"))
             .groupBy("shingle").agg(F.max(F.struct("documents", "component")).alias("main"), F.count("component").alias("classes"))
             .where("classes > 1").select("shingle", F.col("main.component").alias("main")))
     mixed = labelled.join(main, "shingle").checkpoint()
     across = (mixed.where("component <> main").alias("x").join(mixed.alias("y"), "shingle")
-              .where("x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
+              .where("x.component <> y.component and (y.component = y.main or x.row_key < y.row_key)")
               .where(room_for_overlap(percent))
-              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+              .select(F.least("x.row_key", "y.row_key").alias("a"), F.greatest("x.row_key", "y.row_key").alias("b")).distinct())
     links = (near.select(F.col("node").alias("a"), F.col("component").alias("b"))
              .union(verified(across, sets, percent)))
     found = connected_components(links)
 
-    of_class = (classes.join(found.withColumnRenamed("node", "first"), "first", "left")
-                .select("n", "set_key", F.coalesce("component", "first").alias("component_id")))
+    # Components are named by a key; what counts is their smallest id.
+    found = found.withColumnRenamed("node", "first")
+    heads = found.join(classes, "first").groupBy("component").agg(F.min("head").alias("top"))
+    of_class = (classes.join(found.join(heads, "component"), "first", "left")
+                .select("n", "set_key", F.coalesce("top", "head").alias("head")))
     return (sizes.join(of_class, ["n", "set_key"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"),
+                    F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+                    "row_key", F.coalesce("head.row_key", "row_key").alias("component_key")))
 
 
 def keep_one_of_each_class(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` without the documents similar to one with a smaller id."""
-    copies = similarity_classes(docs, percent).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of ``docs``: that with the smallest ``doc_id``."""
+    classes = similarity_classes(docs, percent).select("row_key", "component_key").checkpoint()
+    kept = without_rows(docs, classes.where("row_key <> component_key"))
+    repeated = classes.where("row_key = component_key").groupBy("row_key").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,19 @@ def test_repeated_rows_get_the_same_class(spark):
     assert found == sorted(3 * brute_classes(dict(enumerate(texts))), key=repr)
 
 
+def test_rows_are_told_apart_by_id_and_text(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    texts = [first, first, second, f"{first} x", first, f"{second} y", "only here", "only here"]
+    ids = [2**60 + 1, 2**60 + 1, 2**60 + 1, 5, None, None, None, None]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = similarity_classes(docs)
+    assert rows(found, "doc_id", "component_id") == sorted(
+        zip(ids, [5, 5, 2**60 + 1, 5, 5, 2**60 + 1, None, None]), key=repr)
+    assert found.select("component_key").distinct().count() == 3
+    assert rows(keep_one_of_each_class(docs), "doc_id", "text") == sorted(
+        [(5, f"{first} x"), (2**60 + 1, second), (None, "only here")], key=repr)
+
+
 def test_no_documents(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
     assert similarity_classes(documents(spark, [None, ""])).count() == 2
