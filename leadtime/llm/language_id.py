@@ -101,34 +101,39 @@ def text_languages(text: str, profiles: np.ndarray, penalty: float = 6.0) -> tup
 
 
 def identify_languages(docs: DataFrame, languages: list[str], profiles: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``langs``, one row per row of ``docs``.
+    """``doc_id``, ``lang_pred``, ``score``, ``langs`` and ``known_share``, one row per row of ``docs``.
 
     ``score`` is the share of the text in ``lang_pred``; ``langs`` lists the languages of the
-    text.  Null texts, texts without a letter, and every text when no language was learned are
-    ``und`` with score 0 and no languages.
+    text and ``known_share`` is their joint share.  Null texts, texts without a letter, and every text when no language was learned are
+    ``und`` with score 0 and no languages.  ``known_share`` is 0 without a letter; a text with
+    letters has 1 when no language was learned, as nothing speaks against it.
     """
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for text in batch["text"]:
-                if not languages or not text or not LETTER.search(text):
-                    found.append((UNKNOWN, 0.0, []))
+                lettered = bool(text and LETTER.search(text))
+                if not languages or not lettered:
+                    found.append((UNKNOWN, 0.0, [], float(lettered)))
                     continue
                 chosen, shares = text_languages(text, profiles)
                 found.append((languages[chosen[0]], float(min(1.0, shares[chosen[0]])),
-                              [languages[i] for i in chosen]))
+                              [languages[i] for i in chosen], float(min(1.0, shares[chosen].sum()))))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found],
-                                "score": [x[1] for x in found], "langs": [x[2] for x in found]})
+                                "score": [x[1] for x in found], "langs": [x[2] for x in found],
+                                "known_share": [x[3] for x in found]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        identify, "doc_id long, lang_pred string, score double, langs array<string>")
+        identify, "doc_id long, lang_pred string, score double, langs array<string>, known_share double")
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts in no known language or in a mixture without a main language."""
+def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """``docs`` without texts that are mostly in no known language.
+
+    A text may mix several.  Without labels to learn from, every text with a letter stays.
+    """
     keyed = docs.select(row_key("doc_id", "text").alias("doc_id"), "text")
-    rejected = identify_languages(keyed, *learn_profiles(docs)).where(
-        (F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
+    rejected = identify_languages(keyed, *learn_profiles(docs)).where(F.col("known_share") < min_share)
     return without_rows(docs, rejected.select(F.col("doc_id").alias("row_key")))
 
 

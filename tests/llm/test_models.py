@@ -61,6 +61,16 @@ def test_language_mixtures_and_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 7
 
 
+def test_texts_in_several_known_languages_stay(spark):
+    parts = ["the house and the garden that we saw with them ", "das haus und der garten den wir nicht sahen ",
+             "la maison et le jardin que nous avons vus avec eux "]
+    mixed = "".join(part * 20 for part in parts)
+    docs = documents(spark, [*(part * 20 for part in parts), mixed, "12345 !!!"], langs=["en", "de", "fr", None, None])
+    assert rows(language_id.keep_known_languages(docs), "doc_id") == [(0,), (1,), (2,), (3,)]
+    unlabelled = documents(spark, ["some text", "12345 !!!", None], langs=[None] * 3)
+    assert rows(language_id.keep_known_languages(unlabelled), "doc_id") == [(0,)]
+
+
 def test_language_without_labels(spark):
     docs = documents(spark, ["some text"], langs=[None])
     assert rows(language_id.identify_languages(docs, *language_id.learn_profiles(docs)), "lang_pred") == [("und",)]
