@@ -111,28 +111,27 @@ def tune_delivery_model(spark: SparkSession, source_dir: str, experiment: str =
     features, rows = mp.fit_features(mp.training_frame(train, mp.FEATURES))
     rows, valid = rows.persist(), features.transform(valid).select("features", LABEL).persist()
     rows.count()
-    first_id = ms.next_trial_id()
-    grid = draw_trials(trials, seed, space)
+    grid = list(zip(ms.new_trial_ids(trials), draw_trials(trials, seed, space)))
 
-    def run(i_params):
-        i, params = i_params
-        path = ms.new_model_path("trial_models", f"{experiment}/{first_id + i}")
+    def run(trial):
+        trial_id, params = trial
+        path = ms.new_model_path("trial_models", f"{experiment}/{trial_id}")
         try:
             trees = mp.regressor(params, seed=seed).fit(rows)
             rmse = rmse_of(trees.transform(valid)).first()["rmse"]
             PipelineModel([*features.stages, trees]).write().save(path)
         except Exception:
-            logger.exception("trial %s of %s failed", first_id + i, experiment)
+            logger.exception("trial %s of %s failed", trial_id, experiment)
             # A trial that cannot be fitted or saved stays in the log as failed
             # (NULL rmse), so one bad trial does not lose the others.
             rmse = None
-        return (experiment, first_id + i, int(params["max_iter"]), float(params["step_size"]),
+        return (experiment, trial_id, int(params["max_iter"]), float(params["step_size"]),
                 int(params["max_depth"]), int(params["min_instances_per_node"]),
                 float(rmse) if rmse is not None else None, path, True)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, trials))) as pool:
-            longest_first = sorted(enumerate(grid), key=lambda trial: -trial[1]["max_iter"] * trial[1]["max_depth"])
+            longest_first = sorted(grid, key=lambda trial: -trial[1]["max_iter"] * trial[1]["max_depth"])
             results = sorted(pool.map(run, longest_first))
     finally:
         rows.unpersist()

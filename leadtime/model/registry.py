@@ -55,9 +55,15 @@ class ModelStore:
         model.write().save(path)
         return path
 
-    def next_trial_id(self) -> int:
-        top = self.trials().agg(F.max("trial_id")).first()[0]
-        return int(top or 0) + 1
+    @staticmethod
+    def new_trial_ids(count: int) -> list[int]:
+        """``count`` ids in a row for one search's trials.
+
+        They start at a random 62-bit number, not after the log's largest one, which a second
+        search running at the same time would read as well.
+        """
+        first = uuid.uuid4().int >> 66
+        return list(range(first, first + count))
 
     def append_trials(self, rows: DataFrame) -> None:
         store.append_rows(rows.select(*[c.split()[0] for c in TRIALS_SCHEMA.split(", ")]),

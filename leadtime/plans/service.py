@@ -80,10 +80,12 @@ def fulfilment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), h.alias("hours")) for s, h in stages.items()])).alias("s")
     ).select("purchase_month", "total", "s.*")
     key = ["purchase_month", "stage"]
+    # ``corr`` divides by zero for a constant column, and a condition doesn't keep an aggregate from being computed.
     varies = (F.min("hours") < F.max("hours")) & (F.min("total") < F.max("total"))
+    correlation = F.try_divide(F.covar_pop("hours", "total"), F.stddev_pop("hours") * F.stddev_pop("total"))
     figures = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("hours") < 0).alias("negative"),
-        F.avg("hours").alias("mean_hours"), F.when(varies, F.corr("hours", "total")).alias("corr_with_total"))
+        F.avg("hours").alias("mean_hours"), F.when(varies, correlation).alias("corr_with_total"))
     quantiles = exact_quantiles(rows, "hours", {"median_hours": 0.5, "p95_hours": 0.95}, key)
     return figures.join(quantiles, key).select(
         *key, "orders", "negative", "mean_hours", "median_hours", "p95_hours", "corr_with_total")

@@ -132,6 +132,12 @@ def test_search_logs_trials_and_publishes_the_winner(spark, sf01, scratch_root):
     assert (published.trial_id, published.version) == (best.trial_id, 1)
 
 
+def test_searches_at_once_draw_different_ids():
+    from leadtime.model.registry import ModelStore
+    first, second = ModelStore.new_trial_ids(15), ModelStore.new_trial_ids(15)
+    assert len(set(first + second)) == 30 and max(first + second) < 2 ** 63
+
+
 def test_prediction_error_by_week_matches_scored_rows(spark, sf01, scratch_root):
     weekly = {r.week_start: r for r in jobs.prediction_error_by_week(spark, sf01, root=scratch_root).collect()}
     assert len(weekly) == 9

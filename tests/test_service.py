@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows, duckdb_rows
 from leadtime.plans import service
 from leadtime.plans.requests import request_validation
+from leadtime.sources.schemas import SOURCE_SCHEMAS
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf01", "odd_dir"])
@@ -34,3 +35,18 @@ def test_latency_matches_plain_python(spark, sf01):
         figures = [float(np.quantile(known, q)) for q in (0.5, 0.95, 1)] if known else [None] * 3
         expected.append((week, len(found), len(found) - len(known), *figures))
     assert_same_rows(service.request_latency_by_week(spark, sf01), expected, places=4)
+
+
+def test_stage_times_of_constant_stages(spark, tmp_path):
+    """Equal stage times, and one constant stage among two orders, have no correlation."""
+    def order(name, month, approved, carrier, delivered):
+        times = [f"2018-{month}-01 {h:02d}:00:00" for h in (0, approved, carrier, delivered)]
+        return (name, "c", "delivered", *times, f"2018-{month}-20 00:00:00")
+    orders = [order(f"a{i}", "01", 1, 2, 3) for i in range(3)] + [order("b", "02", 1, 2, 3), order("c", "02", 1, 3, 5),
+                                                                  order("d", "03", 1, 2, 3)]
+    spark.createDataFrame(orders, SOURCE_SCHEMAS["shop_orders"]).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    got = {(r.purchase_month.month, r.stage): r.corr_with_total
+           for r in service.fulfilment_stage_times(spark, str(tmp_path)).collect()}
+    assert all(got[month, stage] is None for month in (1, 3) for stage in ("approval", "handover", "transport", "total"))
+    assert got[2, "approval"] is None
+    assert got[2, "handover"] == pytest.approx(1) and got[2, "total"] == pytest.approx(1)
