@@ -69,14 +69,16 @@ class ModelStore:
         store.append_rows(rows.select(*[c.split()[0] for c in TRIALS_SCHEMA.split(", ")]),
                           self.trials_dir, partition_by=["experiment"])
 
-    def latest(self, model_name: str, searched: bool = True):
-        """The newest registry row of a model name, or None.
+    def latest(self, model_name: str, searched: bool = True, version: int | None = None):
+        """The newest registry row of a model name, or that of one ``version``; None if there is none.
 
         Without ``searched``, versions that a parameter search chose don't count.
         """
         rows = self.registry().where(F.col("model_name") == F.lit(model_name))
         if not searched:
             rows = rows.where("experiment is null")
+        if version is not None:
+            rows = rows.where(F.col("version") == version)
         return rows.orderBy(F.col("version").desc()).limit(1).first()
 
     def publish(self, model: PipelineModel, model_name: str, experiment=None, trial_id=None,
@@ -96,8 +98,8 @@ class ModelStore:
         store.append_rows(row.withColumn("registered_at", F.localtimestamp()), self.registry_dir)
         return record
 
-    def load(self, model_name: str, searched: bool = True) -> PipelineModel | None:
-        last = self.latest(model_name, searched)
+    def load(self, model_name: str, searched: bool = True, version: int | None = None) -> PipelineModel | None:
+        last = self.latest(model_name, searched, version)
         if last is None:
             return None
         key = (self.spark.sparkContext.applicationId, last["model_path"])

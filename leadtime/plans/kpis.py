@@ -6,6 +6,8 @@
   orders and the share that reached the customer after the estimated delivery day.
 * ``review_score_by_delay`` -- per whole day of delivery against the estimate (negative
   is early): delivered orders, their reviews and the mean review score.
+* ``late_delivery_drivers`` -- late share, delivery time and review score by purchase month,
+  region, product category and payment type.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql.window import Window
 from leadtime.functions.calendar import monday_of
 from leadtime.functions.columns import parse_timestamp
 from leadtime.operators.quantiles import exact_quantiles
+from leadtime.plans.features import delivered_orders
 from leadtime.plans.prepare import DELIVERY_CTES_SQL, label_orders, prepare_delivery_dataset
 from leadtime.sources.tables import read_source
 
@@ -82,6 +85,49 @@ def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
         F.try_divide(F.sum("score_sum").cast("double"), F.sum("n_reviews")).alias("mean_review_score"))
 
 
+
+def late_delivery_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, those late, mean delivery days and mean review score per value of five
+    dimensions, to find where late deliveries gather.
+
+    An order with several values of a dimension (sellers in two states, two payment types) counts
+    once under each.  Its values are first gathered into one small set per order, so all
+    dimensions are counted in one pass over the orders and no two fact tables multiply.
+    """
+    orders = delivered_orders(spark, source_dir).select(
+        "order_id", "customer_id", "delivery_time", F.date_format("purchase_dt", "MM").alias("purchase_month"),
+        (F.col("delivered").cast("date") > parse_timestamp("order_estimated_delivery_date").cast("date")).alias("late"))
+    customers = read_source(spark, source_dir, "shop_customers").select("customer_id", "customer_state")
+    sellers = read_source(spark, source_dir, "sellers").select("seller_id", "seller_state")
+    products = (read_source(spark, source_dir, "products").select("product_id", "product_category_name")
+                .join(read_source(spark, source_dir, "category_names"), "product_category_name", "left")
+                .select("product_id", F.coalesce("product_category_name_english", "product_category_name")
+                        .alias("product_category")))
+
+    def entries(*dimensions: str):
+        found = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
+        return F.explode(found).alias("entry")
+
+    lines = (read_source(spark, source_dir, "order_items").select("order_id", "seller_id", "product_id")
+             .join(sellers, "seller_id", "left").join(products, "product_id", "left")
+             .select("order_id", entries("seller_state", "product_category")))
+    payments = read_source(spark, source_dir, "order_payments").select("order_id", entries("payment_type"))
+    several = lines.unionByName(payments).groupBy("order_id").agg(F.collect_set("entry").alias("several"))
+    reviews = read_source(spark, source_dir, "order_reviews").distinct().groupBy("order_id").agg(
+        F.sum("review_score").alias("score_sum"), F.count("review_score").alias("reviews"))
+    one_each = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"))
+                         for d in ("purchase_month", "customer_state")])
+    values = F.concat(one_each, F.coalesce("several", F.array().cast("array<struct<dimension:string,value:string>>")))
+    return (orders.join(customers, "customer_id", "left").join(several, "order_id", "left")
+            .join(reviews, "order_id", "left")
+            .select("late", "delivery_time", "score_sum", "reviews", F.explode(values).alias("entry"))
+            .where(F.col("entry.value").isNotNull())
+            .groupBy("entry.dimension", "entry.value").agg(
+                F.count(F.lit(1)).alias("orders"), F.count_if("late").alias("late_orders"),
+                (F.count_if("late") / F.count(F.lit(1))).alias("late_share"),
+                F.avg("delivery_time").alias("mean_delivery_time"),
+                F.try_divide(F.sum("score_sum"), F.sum("reviews")).alias("mean_review_score")))
+
 # ------------------------------------------------------------ SQL statements of the results
 
 SELLER_DELIVERY_RANKING_SQL = DELIVERY_CTES_SQL + """
@@ -113,3 +159,24 @@ SELECT delay_days, count(*) AS orders, coalesce(sum(n_reviews), 0) AS reviews,
        sum(score_sum) * 1.0 / sum(n_reviews) AS mean_review_score
 FROM o LEFT JOIN r USING (order_id)
 GROUP BY delay_days"""
+
+LATE_DELIVERY_DRIVERS_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, substr(order_purchase_timestamp, 6, 2) AS purchase_month,
+         CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE) AS late,
+         floor(epoch(CAST(order_delivered_customer_date AS TIMESTAMP) - CAST(order_purchase_timestamp AS TIMESTAMP))
+               / 86400) AS days
+  FROM shop_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+v AS (
+  SELECT order_id, 'purchase_month' AS dimension, purchase_month AS value FROM o
+  UNION SELECT order_id, 'customer_state', customer_state FROM o JOIN shop_customers USING (customer_id)
+  UNION SELECT order_id, 'seller_state', seller_state FROM order_items JOIN sellers USING (seller_id)
+  UNION SELECT order_id, 'product_category', coalesce(product_category_name_english, product_category_name)
+        FROM order_items JOIN products USING (product_id) LEFT JOIN category_names USING (product_category_name)
+  UNION SELECT order_id, 'payment_type', payment_type FROM order_payments),
+r AS (SELECT order_id, sum(review_score) AS score_sum, count(*) AS reviews
+      FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1)
+SELECT dimension, value, count(*) AS orders, count(*) FILTER (late) AS late_orders,
+       count(*) FILTER (late) * 1.0 / count(*) AS late_share, avg(days) AS mean_delivery_time,
+       sum(score_sum) * 1.0 / sum(reviews) AS mean_review_score
+FROM o JOIN v USING (order_id) LEFT JOIN r USING (order_id) WHERE value IS NOT NULL GROUP BY 1, 2"""

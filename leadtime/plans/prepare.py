@@ -18,7 +18,7 @@ scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.functions.columns import date_lit, elapsed_days, parse_timestamp, purchase_date
@@ -70,7 +70,8 @@ def orders_in_date_range(spark: SparkSession, source_dir: str, start=D.PREPARE_S
 
 def _labelled_window(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
     orders = read_source(spark, source_dir, "shop_orders").select(
-        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date")
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date")
     labelled = label_orders(orders)
     return date_range_filter(labelled, "purchased", start, end)
 
@@ -118,24 +119,35 @@ def _dimensions(spark: SparkSession, source_dir: str):
     return items, sellers, customers, centroids
 
 
+def located_lines(spark: SparkSession, source_dir: str, orders: DataFrame) -> DataFrame:
+    """The lines of ``orders`` (``order_id``, ``customer_id`` and whatever else) with the order's
+    columns, the customer's location and the seller's postal prefix.
+
+    Lines without a match in one of the tables drop out.
+    """
+    items, sellers, customers, centroids = _dimensions(spark, source_dir)
+    return (orders.join(customers, "customer_id")
+            .join(centroids, "customer_zip_code_prefix")
+            .join(items, "order_id")
+            .join(sellers, "seller_id"))
+
+
 def build_delivery_dataset(spark: SparkSession, source_dir: str, start=D.PREPARE_START,
                            end=D.PREPARE_END, q: float = D.LABEL_QUANTILE,
-                           threshold=None, keep_threshold: bool = False) -> DataFrame:
+                           threshold=None, keep_threshold: bool = False,
+                           extra: dict[str, Column] | None = None) -> DataFrame:
     """The delivery table as a lazy plan (nothing stored).
 
-    ``threshold`` overrides the quantile cut with a fixed number or scalar Column.
+    ``threshold`` overrides the quantile cut with a fixed number or scalar Column.  ``extra`` names
+    further columns, computed from the row's own order before any join.
     """
     window = _labelled_window(spark, source_dir, start, end)
     if threshold is None:
         threshold = threshold_of(window, q).select("threshold").scalar()
     kept = threshold_trim(window, "delivery_time", threshold).select(
-        "order_id", "customer_id", "delivery_time", "purchase_dt")
-    items, sellers, customers, centroids = _dimensions(spark, source_dir)
-    joined = (kept.join(customers, "customer_id")
-              .join(centroids, "customer_zip_code_prefix")
-              .join(items, "order_id")
-              .join(sellers, "seller_id"))
-    cols = [F.col(c) for c in DELIVERY_COLUMNS]
+        "order_id", "customer_id", "delivery_time", "purchase_dt", *[c.alias(n) for n, c in (extra or {}).items()])
+    joined = located_lines(spark, source_dir, kept)
+    cols = [F.col(c) for c in (*DELIVERY_COLUMNS, *(extra or {}))]
     if keep_threshold:
         cols.append((threshold if not isinstance(threshold, (int, float)) else F.lit(threshold))
                     .cast("double").alias("threshold_used"))
@@ -276,7 +288,8 @@ def join_loss_report(spark: SparkSession, source_dir: str, start=D.PREPARE_START
     conditional count of the same rows.
     """
     orders = read_source(spark, source_dir, "shop_orders").select(
-        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date")
+        "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date")
     labelled = label_orders(orders)
     in_range = in_date_range("purchased", start, end)
     threshold = threshold_of(labelled.where(in_range), q).select("threshold").scalar()

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from leadtime.model import jobs as model_jobs
-from leadtime.plans import explore, kpis, monitor, profile
+from leadtime.plans import cities, explore, features, kpis, monitor, profile
 
 CASES = [
     (explore.delivery_time_histogram, explore.DELIVERY_TIME_HISTOGRAM_SQL),
@@ -30,6 +30,9 @@ CASES = [
     (kpis.seller_delivery_ranking, kpis.SELLER_DELIVERY_RANKING_SQL),
     (kpis.late_delivery_share_by_week, kpis.LATE_DELIVERY_SHARE_BY_WEEK_SQL),
     (kpis.review_score_by_delay, kpis.REVIEW_SCORE_BY_DELAY_SQL),
+    (kpis.late_delivery_drivers, kpis.LATE_DELIVERY_DRIVERS_SQL),
+    (cities.city_service_report, cities.CITY_SERVICE_REPORT_SQL),
+    (features.build_order_features, features.ORDER_FEATURES_SQL),
 ]
 
 
