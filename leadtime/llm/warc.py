@@ -198,9 +198,11 @@ def member(data: memoryview, at: int) -> tuple[bytes, int]:
 def records(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
     """As :func:`plain_records`, for compressed archives too; places are those in the file.
 
-    A member is sound if its checksum fits.  Damage inside a sound member costs that part only.
+    A member is sound if its checksum fits.  Damage inside a sound member costs that part only.  The
+    start may be damaged too: an archive is compressed if a member comes before any version line.
     """
-    if not data.startswith(GZIP_START) and VERSION_LINE.match(data):
+    first, line = data.find(GZIP_START), VERSION_LINE.search(data)
+    if first < 0 or line and line.start() < first:
         yield from plain_records(data)
         return
     view, at = memoryview(data), 0
