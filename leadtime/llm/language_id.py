@@ -8,7 +8,6 @@ pays for its size.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +23,16 @@ BUCKETS = 1 << 16
 BLOCK = 32
 #: Texts are read in slices of this many characters, so memory stays bounded.
 SLICE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 
 _is_letter = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _SPACED = np.where(_is_letter, np.arange(256), 32).astype(np.uint8)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; digits in circles, fractions and Roman numerals are none."""
+    return any(map(str.isalpha, text))
+
+
 def gram_buckets(text: str) -> np.ndarray:
     """The bucket of the four bytes at each position of the lower-cased text, at least one."""
     data = _SPACED[np.frombuffer(f"  {text.lower()}  ".encode("utf-8", "replace"), np.uint8)].astype(np.uint32)
@@ -112,7 +115,7 @@ def identify_languages(docs: DataFrame, languages: list[str], profiles: np.ndarr
         for batch in batches:
             found = []
             for text in batch["text"]:
-                lettered = bool(text and LETTER.search(text))
+                lettered = has_letter(text or "")
                 if not languages or not lettered:
                     found.append((UNKNOWN, 0.0, [], float(lettered)))
                     continue

@@ -6,7 +6,8 @@ The join multiplies the document-by-shingle matrix with its transpose, in blocks
    whose other shingles already cost it too much of the union can have no partner and goes.
 2. Of each remaining document only the rarest shingles are paired: two similar documents share
    one of them, at places in both that leave room for the overlap their sizes ask for.
-3. Overlaps of candidate pairs are counted exactly.
+3. The product is taken for these pairs only, one column block after another.  Overlaps add up, and
+   a pair goes as soon as the columns left can't bring it to the overlap that both sizes ask for.
 
 Only the classes of linked documents are wanted, so pairs within a class are never listed:
 documents are first compared with one partner for each rare shingle, and afterwards only pairs
@@ -32,6 +33,13 @@ from leadtime.session import ensure_checkpoint_dir
 WIDTH = 5
 #: Documents handled at once in a task.
 ROWS = 1000
+#: Shingles cut into column blocks at once: at least these, and more when there are many blocks.
+CUT_SHINGLES, MOST_CUT_SHINGLES = 500_000, 10_000_000
+#: Column blocks spread over half as many tasks, up to this number.
+MOST_TASKS = 100_000
+#: Where the column blocks of the product end, as shares of all columns.  The first ones are small:
+#: most pairs go there.
+PRODUCT_BLOCKS = (0.1, 0.3, 1.0)
 #: Shingles in a column block, on average.
 BLOCK_SHINGLES = 1_000_000
 #: Documents put together again in one task, on average.
@@ -101,66 +109,81 @@ def common_shingles(docs: DataFrame, documents: int) -> np.ndarray:
     return np.frombuffer(bytes(rows[0]["shingles"]), np.uint64) if rows else np.zeros(0, np.uint64)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted values."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+
+
 def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarray) -> DataFrame:
     """The shingles that more than one document has, one row per column block and ``bucket``.
 
-    A document is in the bucket ``row_key`` modulo ``buckets``.  ``owners`` (64-bit ``row_key``),
-    ``shingles`` (64 bits: the block and 32 bits of the hash) and ``counts`` (32 bits: how many
-    documents have the shingle) run in parallel.
+    A document is in the bucket ``row_key`` modulo ``buckets``.  ``owners`` (``row_key``), ``shingles``
+    (both 64 bits) and ``counts`` (32 bits: how many documents have the shingle) run in parallel.
+    Between the two steps an owner is written once for all its shingles of a block.
     """
+    at_once = min(max(CUT_SHINGLES, 20 * blocks), MOST_CUT_SHINGLES)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for turn, part in enumerate(parts(batches)):
+        held, sizes, keys = [], [], []
+        for part in parts(batches):
             sets = [shingle_hashes(text) for text in part["text"]]
-            hashes = np.concatenate(sets)
-            owners = np.repeat(part["row_key"].to_numpy(np.int64), [len(s) for s in sets])
-            everywhere = np.isin(hashes, common)
-            column = ((hashes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
-            rows = []
-            if everywhere.any():
-                ids = column[everywhere].astype(np.uint64) << np.uint64(32) | hashes[everywhere] & np.uint64(0xFFFFFFFF)
-                rows.append((turn % blocks, True, owners[everywhere].tobytes(), ids.tobytes()))
-            hashes, owners, column = (x[~everywhere] for x in (hashes, owners, column))
-            order = np.argsort(column, kind="stable")
-            ends = np.searchsorted(column[order], np.arange(blocks + 1))
-            for block in range(blocks):
-                own = order[ends[block]:ends[block + 1]]
-                if len(own):
-                    rows.append((block, False, owners[own].tobytes(), hashes[own].astype(np.uint32).tobytes()))
-            yield pd.DataFrame(rows, columns=["block", "common", "owners", "hashes"])
+            held += sets
+            keys.append(part["row_key"].to_numpy(np.int64))
+            sizes += map(len, sets)
+            if sum(sizes) >= at_once:
+                yield from blocked(np.concatenate(held), np.repeat(np.concatenate(keys), sizes))
+                held, sizes, keys = [], [], []
+        if keys:
+            yield from blocked(np.concatenate(held), np.repeat(np.concatenate(keys), sizes))
+
+    def blocked(hashes: np.ndarray, owners: np.ndarray) -> Iterator[pd.DataFrame]:
+        everywhere = np.isin(hashes, common)
+        column = ((hashes >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+        for known in (True, False):
+            own = np.flatnonzero(everywhere == known)
+            own = own[np.argsort(column[own], kind="stable")]
+            rows, starts = [], run_starts(column[own])
+            for start, end in zip(starts, np.r_[starts[1:], len(own)]):
+                run = own[start:end]
+                heads = run_starts(owners[run])
+                rows.append((column[run[0]], known, owners[run[heads]].tobytes(),
+                             np.diff(np.r_[heads, len(run)]).astype(np.uint32).tobytes(), hashes[run].tobytes()))
+            yield pd.DataFrame(rows, columns=["block", "common", "owners", "sizes", "hashes"])
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        def joined(rows: pd.DataFrame, column: str, kind) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[column]), kind)
-        known, own = group[group["common"]], group[~group["common"]]
-        known_ids = joined(known, "hashes", np.uint64)
-        owners, hashes = joined(own, "owners", np.int64), joined(own, "hashes", np.uint32)
+        def joined(column: str, kind) -> np.ndarray:
+            return np.frombuffer(b"".join(group[column]), kind)
+        hashes = joined("hashes", np.uint64)
+        owners = np.repeat(joined("owners", np.int64), joined("sizes", np.uint32))
+        known = np.repeat(group["common"].to_numpy(bool), group["hashes"].str.len() // 8)
         order = np.argsort(hashes, kind="stable")
-        first = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]]) if len(order) else order
-        times = np.diff(np.r_[first, len(order)])
+        times = np.diff(np.r_[run_starts(hashes[order]), len(order)])
         counts = np.empty(len(order), np.int32)
         counts[order] = np.repeat(times, times)
-        shared = counts > 1
-        owners = np.r_[joined(known, "owners", np.int64), owners[shared]]
-        ids = np.r_[known_ids, np.uint64(key[0]) << np.uint64(32) | hashes[shared].astype(np.uint64)]
-        counts = np.r_[np.full(len(known_ids), COMMON_COUNT, np.int32), counts[shared]]
-        bucket = owners % buckets
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        runs = [(i, order[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-        return pd.DataFrame([(i, owners[run].tobytes(), ids[run].tobytes(), counts[run].tobytes()) for i, run in runs],
+        counts[known] = COMMON_COUNT
+        shared = np.flatnonzero(counts > 1)
+        shared = shared[np.argsort(owners[shared] % buckets, kind="stable")]
+        bucket = owners[shared] % buckets
+        starts = run_starts(bucket)
+        runs = [(bucket[a], shared[a:b]) for a, b in zip(starts, np.r_[starts[1:], len(shared)])]
+        return pd.DataFrame([(i, owners[run].tobytes(), hashes[run].tobytes(), counts[run].tobytes()) for i, run in runs],
                             columns=["bucket", "owners", "shingles", "counts"])
 
-    return (docs.select("row_key", "text").mapInPandas(cut, "block int, common boolean, owners binary, hashes binary")
+    return (docs.select("row_key", "text")
+            .mapInPandas(cut, "block long, common boolean, owners binary, sizes binary, hashes binary")
+            .repartition(max(1, min(blocks, MOST_TASKS) // 2), "block")
             .groupBy("block").applyInPandas(count, "bucket long, owners binary, shingles binary, counts binary"))
 
 
 def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percent: int) -> DataFrame:
     """Documents of ``sizes`` with enough shared shingles for a partner.
 
-    Columns: ``row_key``, ``n``, its sorted shared ``shingles`` and the ``rarest`` of them, as
-    (``shingle``, ``place``), among which a similar document must have one; places count the
-    document's own shingles first.
+    Columns: ``row_key``, ``n``, its sorted shared shingles in the column ``blocks`` of the product and the
+    ``rarest`` of them, as (``shingle``, ``place``), among which a similar document must have one;
+    places count the document's own shingles first.
     """
+    edges = np.array([int(share * 2**64) - 2**63 for share in PRODUCT_BLOCKS[:-1]], np.int64)
+
     def put_together(key: tuple, found: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
         owners, ids = (np.frombuffer(b"".join(found[c]), np.int64) for c in ("owners", "shingles"))
         counts = np.frombuffer(b"".join(found["counts"]), np.int32)
@@ -176,32 +199,43 @@ def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percen
             n, own = int(ns[i]), ids[starts[i]:ends[i]]
             alone = n - len(own)
             rare = own[:n * (100 - percent) // 100 + 1 - alone].tolist()
-            rows.append((keys[i], n, np.sort(own).tobytes(),
+            own = np.sort(own)
+            rows.append((keys[i], n, [block.tobytes() for block in np.split(own, np.searchsorted(own, edges))],
                          [{"shingle": shingle, "place": alone + k} for k, shingle in enumerate(rare)]))
-        return pd.DataFrame(rows, columns=["row_key", "n", "shingles", "rarest"])
+        return pd.DataFrame(rows, columns=["row_key", "n", "blocks", "rarest"])
 
     return (shared.groupBy("bucket")
             .cogroup(sizes.withColumn("bucket", F.pmod("row_key", F.lit(buckets))).groupBy("bucket"))
-            .applyInPandas(put_together, "row_key long, n long, shingles binary, "
+            .applyInPandas(put_together, "row_key long, n long, blocks array<binary>, "
                                          "rarest array<struct<shingle: long, place: long>>"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar, by their exact overlap."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs ``a``, ``b`` whose sets are similar, by their exact overlap.
+
+    For each column block, both documents' shingles of that block meet and their overlap is added.
+    Sizes ask for an overlap of percent / (100 + percent) of both together; a pair stays while the
+    shingles of later blocks can still bring it there.
+    """
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for a, b, total in zip(batch["set_a"], batch["set_b"], batch["total"]):
-                both = len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True))
-                keep.append(100 * both >= percent * (total - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("row_key").alias(name), F.col("n").alias(f"n_{name}"),
-                           F.col("shingles").alias(f"set_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "set_a", "set_b", (F.col("n_a") + F.col("n_b")).alias("total"))
-            .mapInPandas(compare, "a long, b long"))
+            both = [len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True))
+                    for a, b in zip(batch.pop("block_a"), batch.pop("block_b"))]
+            batch["both"] += both
+            reach = batch["both"] + batch[["rest_a", "rest_b"]].min(axis=1)
+            yield batch[(100 + percent) * reach >= percent * batch["total"]]
+
+    found = pairs.select("a", "b", F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("both"))
+    for number in range(len(PRODUCT_BLOCKS)):
+        for name in ("a", "b"):
+            rest = sum((F.octet_length(F.col("blocks")[i]) for i in range(number + 1, len(PRODUCT_BLOCKS))), F.lit(0)) / 8
+            found = found.drop(f"rest_{name}").join(sets.select(
+                F.col("row_key").alias(name), F.col("blocks")[number].alias(f"block_{name}"),
+                rest.cast("long").alias(f"rest_{name}"), F.col("n").alias(f"n_{name}")), name)
+        found = found.withColumn("total", F.col("n_a") + F.col("n_b")).select(
+            "a", "b", "total", "both", "rest_a", "rest_b", "block_a", "block_b").mapInPandas(
+            add, "a long, b long, total long, both long, rest_a long, rest_b long")
+    return found.select("a", "b")
 
 
 def room_for_overlap(percent: int):

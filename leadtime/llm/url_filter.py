@@ -36,12 +36,13 @@ BLOCKED_HOSTS = (
 ALLOWED_HOSTS = (
     "gardening.test", "www.cityhistory.test", "blog.mountains.test", "science-news.test", "m.kitchen.test", "library.test",
     "www.university.test", "blog.tenant-rights.test", "weather.test", "docs.compiler.test", "museum.test",
-    "www.train-times.test", "forum.cycling.test", "poems.test", "m.thenation.test", "health-advice.test", "bakery.test",
-    "www.observer.test", "blog.astronomy.test", "theatre.test", "wildlife.test", "local-council.test", "chess.test",
-    "www.thesaurus.test", "blog.therapist.test", "stations.test", "lighthouse.test", "m.northshore.test", "thinktank.test",
-    "www.strathearn.test", "heathland.test", "blog.thirdman.test", "thistle.test", "m.ninth-avenue.test",
-    "www.motherhood.test", "rhythm.test", "anthem.test", "blog.southend.test", "thunderstorm.test", "m.athens.test",
-    "earthworks.test", "www.thatcher.test", "tithe-barn.test", "m.threshold.test", "thoughts.test", "blog.hearth.test")
+    "www.train-times.test", "forum.cycling.test", "poems.test", "health-advice.test", "bakery.test", "www.observer.test",
+    "blog.astronomy.test", "wildlife.test", "local-council.test", "chess.test", "stations.test", "recipes.test",
+    "www.river-walks.test", "blog.woodwork.test", "school-board.test", "m.newsroom.test", "choir.test",
+    "www.film-reviews.test", "docs.database.test", "birdwatching.test", "blog.grammar.test", "village-market.test",
+    "www.football-club.test", "parenting.test", "m.maps.test", "volcano-research.test", "pottery.test",
+    "www.old-photographs.test", "blog.beekeeping.test", "insurance-guide.test", "orchestra.test", "m.hiking.test",
+    "www.translation.test", "farmers-union.test", "painting.test")
 #: Paths found on either kind of host, and paths that give away a page on an ordinary one.
 COMMON_PATHS = ("/", "/en/12", "/de/845.html", "/fr/31/", "/es/7", "/about", "/news/2019/report")
 BLOCKED_PATHS = ("/buy/cheap-pills", "/casino/free-spins", "/adult/xxx-videos", "/warez/crack-serial")

@@ -34,6 +34,7 @@ LARGE_GROUP = 1 / 20_000
 ROWS = 200
 
 GZIP_START, VERSION_LINE = b"\x1f\x8b\x08", re.compile(rb"WARC/\d\.\d\r\n")
+RECORD_START = re.compile(GZIP_START + rb"|WARC/\d\.\d\r\n")
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -161,26 +162,6 @@ def described(headers: dict, block: bytes) -> dict:
             "payload": None if kind == REVISIT else payload}
 
 
-def plain_records(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
-    """Start, end and row of every sound record of an uncompressed archive; for a gap, the failed check."""
-    at, size = 0, len(data)
-    while at < size:
-        try:
-            headers, block, end = parse_record(data, at)
-            yield at, end, described(headers, block)
-        except ValueError as problem:
-            end = size
-            for line in VERSION_LINE.finditer(data, at + 1):
-                try:
-                    described(*parse_record(data, line.start())[:2])
-                except ValueError:
-                    continue
-                end = line.start()
-                break
-            yield at, end, str(problem)
-        at = end
-
-
 def member(data: memoryview, at: int) -> tuple[bytes, int]:
     """The content and end of the gzip member at ``at``; ValueError if it is damaged."""
     unpacker, parts, end = zlib.decompressobj(31), [], at
@@ -195,32 +176,38 @@ def member(data: memoryview, at: int) -> tuple[bytes, int]:
     return b"".join(parts), min(end, len(data)) - len(unpacker.unused_data)
 
 
-def records(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
-    """As :func:`plain_records`, for compressed archives too; places are those in the file.
+def read_at(data: bytes, at: int, packed: bool) -> tuple[int, list[dict | str]]:
+    """End and rows of the record, or the gzip member of records, at ``at``; ValueError if it is damaged."""
+    if packed and data.startswith(GZIP_START, at):
+        content, end = member(memoryview(data), at)
+        return end, [row for _, _, row in records(content, packed=False)]
+    headers, block, end = parse_record(data, at)
+    return end, [described(headers, block)]
+
+
+def records(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict | str]]:
+    """Start, end and row of every sound record of an archive; for a gap, the failed check.
 
-    A member is sound if its checksum fits.  Damage inside a sound member costs that part only.  The
-    start may be damaged too: an archive is compressed if a member comes before any version line.
+    A gap reaches to the next member or version line at which a sound record starts.  Records of a
+    member (``packed`` archives) have the member's place; damage inside a sound member costs that
+    part of it only.
     """
-    first, line = data.find(GZIP_START), VERSION_LINE.search(data)
-    if first < 0 or line and line.start() < first:
-        yield from plain_records(data)
-        return
-    view, at = memoryview(data), 0
+    at = 0
     while at < len(data):
         try:
-            content, end = member(view, at)
-            for _, _, row in plain_records(content):
-                yield at, end, row
+            end, rows = read_at(data, at, packed)
         except ValueError as problem:
-            start, end = at, len(data)
-            while (start := data.find(GZIP_START, start + 1)) >= 0:
+            end, rows = len(data), [str(problem)]
+            for start in RECORD_START.finditer(data, at + 1):
                 try:
-                    member(view, start)
+                    found = read_at(data, start.start(), packed)[1]
                 except ValueError:
                     continue
-                end = start
-                break
-            yield at, end, str(problem)
+                if not found or isinstance(found[0], dict):
+                    end = start.start()
+                    break
+        for row in rows:
+            yield at, end, row
         at = end
 
 

@@ -48,6 +48,44 @@ def test_counts_match_plain_python_on_a_table(spark):
     assert found.where("not base_failed and not kept").count() <= 0.01 * len(docs)
 
 
+def line_key(line):
+    return re.sub(r"[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
+
+
+def plain_rules(docs, max_documents, max_percent, min_left=10):
+    """The texts left of (doc_id, text, source) rows with different ids, by doc_id."""
+    texts, first, hosts = defaultdict(set), {}, Counter(source for _, _, source in docs)
+    passing = {doc_id for doc_id, text, _ in docs if not base_counts(text)[-1]}
+    for doc_id, text, source in docs:
+        for i, line in enumerate((text or "").split("\n")):
+            if WORD.search(line):
+                key = source, line_key(line)
+                texts[key].add(text)
+                if doc_id in passing:
+                    first[key] = min(first.get(key, (doc_id, i)), (doc_id, i))
+    left = {}
+    for doc_id, text, source in docs:
+        if doc_id in passing:
+            kept = []
+            for i, line in enumerate(text.split("\n")):
+                key = source, line_key(line)
+                if (len(texts[key]) <= max(max_documents, hosts[source] * max_percent / 100) or first[key] == (doc_id, i)):
+                    kept.append(line)
+            if 100 * base_counts("\n".join(kept))[1] >= min_left * base_counts(text)[1]:
+                left[doc_id] = "\n".join(kept)
+    return left
+
+
+@pytest.mark.parametrize("limits", [(3, 0), (3, 2)])
+def test_texts_left_of_a_table(spark, limits):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plain = plain_rules([(d.doc_id, d.text, d.source) for d in docs.collect()], *limits)
+    left = keep_good_documents(docs, max_host_documents=limits[0], max_host_percent=limits[1]).collect()
+    assert {d.doc_id: d.text for d in left} == plain
+    assert any(plain[d.doc_id] != d.text for d in docs.collect() if d.doc_id in plain)
+
+
 def test_pages_of_boilerplate_go(spark):
     menu = "home about contact imprint privacy terms help login jobs press"
     own = [f"w{i}a w{i}b w{i}c w{i}d w{i}e w{i}f w{i}g w{i}h w{i}i w{i}j w{i}k" for i in range(12)]

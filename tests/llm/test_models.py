@@ -53,10 +53,10 @@ def test_language_mixtures_and_odd_texts(spark):
     languages, profiles = language_id.learn_profiles(docs)
     assert languages == ["de", "en"]
     found = language_id.identify_languages(
-        documents(spark, [english * 10 + german * 40, *ODD_TEXTS, "12345 !!!"]), languages, profiles).collect()
+        documents(spark, [english * 10 + german * 40, *ODD_TEXTS, "½ 12 ② Ⅷ", "12345 !!!"]), languages, profiles).collect()
     assert found[0]["langs"] == ["de", "en"] and 0.7 < found[0]["score"] < 0.9
     by_id = {r["doc_id"]: r["lang_pred"] for r in found}
-    assert [by_id[i] for i in (1, 2, 3, 4, len(by_id) - 1)] == ["und"] * 5
+    assert [by_id[i] for i in (1, 2, 3, 4, len(by_id) - 2, len(by_id) - 1)] == ["und"] * 6
     kept = language_id.keep_known_languages(docs)
     assert kept.columns == docs.columns and kept.count() == 7
 

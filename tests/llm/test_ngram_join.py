@@ -4,6 +4,8 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import spark
 from corpus import ODD_TEXTS, documents, rows
 from leadtime.llm.components import connected_components
@@ -88,6 +90,11 @@ def test_rows_are_told_apart_by_id_and_text(spark):
         [(5, f"{first} x"), (2**60 + 1, second), (None, "only here")], key=repr)
 
 
+def test_different_short_texts_stay_apart(spark):
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("item "), "id").alias("text"))
+    assert similarity_classes(docs).where("component_id <> doc_id").count() == 0
+
+
 def test_no_documents(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
     assert similarity_classes(documents(spark, [None, ""])).count() == 2
