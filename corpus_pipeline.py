@@ -22,8 +22,8 @@ from leadtime.session import store_root
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or all boilerplate."""
-    return keep_good_documents(docs)
+    """Drop documents that are too short, repetitive or all boilerplate, and boilerplate lines of the others."""
+    return keep_good_documents(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
