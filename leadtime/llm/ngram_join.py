@@ -40,13 +40,15 @@ MOST_TASKS = 100_000
 #: Where the column blocks of the product end, as shares of all columns.  The first ones are small:
 #: most pairs go there.
 PRODUCT_BLOCKS = (0.1, 0.3, 1.0)
-#: Shingles in a column block, on average.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles in a column block, on average.  Each block names the owners of its shingles anew, so few
+#: large blocks move less than many small ones.
+BLOCK_SHINGLES = 3_000_000
 #: Documents put together again in one task, on average.
 BUCKET_DOCUMENTS = 4000
 #: Documents looked at for shingles so common that they would fill a block, and the share that counts.
 SAMPLE, COMMON = 4000, 0.005
-COMMON_COUNT = 2**31 - 1
+#: Counts of documents stop here: they only order shingles by rarity, and ties have an order too.
+MOST_COUNTED = 2**16 - 1
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F], np.uint64)
@@ -118,8 +120,8 @@ def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarr
     """The shingles that more than one document has, one row per column block and ``bucket``.
 
     A document is in the bucket ``row_key`` modulo ``buckets``.  ``owners`` (``row_key``), ``shingles``
-    (both 64 bits) and ``counts`` (32 bits: how many documents have the shingle) run in parallel.
-    Between the two steps an owner is written once for all its shingles of a block.
+    (both 64 bits) and ``counts`` (16 bits: how many documents have the shingle) run in parallel.
+    Between the two steps an owner is written once for up to 255 of its shingles of a block.
     """
     at_once = min(max(CUT_SHINGLES, 20 * blocks), MOST_CUT_SHINGLES)
 
@@ -146,21 +148,25 @@ def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarr
             for start, end in zip(starts, np.r_[starts[1:], len(own)]):
                 run = own[start:end]
                 heads = run_starts(owners[run])
-                rows.append((column[run[0]], known, owners[run[heads]].tobytes(),
-                             np.diff(np.r_[heads, len(run)]).astype(np.uint32).tobytes(), hashes[run].tobytes()))
+                lengths = np.diff(np.r_[heads, len(run)])
+                pieces = -(-lengths // 255)
+                sizes = np.full(pieces.sum(), 255)
+                sizes[np.cumsum(pieces) - 1] = lengths - 255 * (pieces - 1)
+                rows.append((column[run[0]], known, np.repeat(owners[run[heads]], pieces).tobytes(),
+                             sizes.astype(np.uint8).tobytes(), hashes[run].tobytes()))
             yield pd.DataFrame(rows, columns=["block", "common", "owners", "sizes", "hashes"])
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         def joined(column: str, kind) -> np.ndarray:
             return np.frombuffer(b"".join(group[column]), kind)
         hashes = joined("hashes", np.uint64)
-        owners = np.repeat(joined("owners", np.int64), joined("sizes", np.uint32))
+        owners = np.repeat(joined("owners", np.int64), joined("sizes", np.uint8))
         known = np.repeat(group["common"].to_numpy(bool), group["hashes"].str.len() // 8)
         order = np.argsort(hashes, kind="stable")
         times = np.diff(np.r_[run_starts(hashes[order]), len(order)])
-        counts = np.empty(len(order), np.int32)
-        counts[order] = np.repeat(times, times)
-        counts[known] = COMMON_COUNT
+        counts = np.empty(len(order), np.uint16)
+        counts[order] = np.repeat(np.minimum(times, MOST_COUNTED), times)
+        counts[known] = MOST_COUNTED
         shared = np.flatnonzero(counts > 1)
         shared = shared[np.argsort(owners[shared] % buckets, kind="stable")]
         bucket = owners[shared] % buckets
@@ -186,7 +192,7 @@ def linkable_documents(shared: DataFrame, sizes: DataFrame, buckets: int, percen
 
     def put_together(key: tuple, found: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
         owners, ids = (np.frombuffer(b"".join(found[c]), np.int64) for c in ("owners", "shingles"))
-        counts = np.frombuffer(b"".join(found["counts"]), np.int32)
+        counts = np.frombuffer(b"".join(found["counts"]), np.uint16)
         order = np.lexsort((ids, counts, owners))
         owners, ids = owners[order], ids[order]
         # A repeated row has brought the same shingles again.
