@@ -35,8 +35,8 @@ WIDTH = 5
 ROWS = 1000
 #: Shingles cut into column blocks at once: at least these, and more when there are many blocks.
 CUT_SHINGLES, MOST_CUT_SHINGLES = 500_000, 10_000_000
-#: Column blocks spread over half as many tasks, up to this number.
-MOST_TASKS = 100_000
+#: Each column block has two tasks to fall into, so few tasks get several; beyond this number they share.
+MOST_BLOCK_TASKS = 50_000
 #: Where the column blocks of the product end, as shares of all columns.  The first ones are small:
 #: most pairs go there.
 PRODUCT_BLOCKS = (0.1, 0.3, 1.0)
@@ -177,7 +177,7 @@ def shared_shingles(docs: DataFrame, blocks: int, buckets: int, common: np.ndarr
 
     return (docs.select("row_key", "text")
             .mapInPandas(cut, "block long, common boolean, owners binary, sizes binary, hashes binary")
-            .repartition(max(1, min(blocks, MOST_TASKS) // 2), "block")
+            .repartition(2 * min(blocks, MOST_BLOCK_TASKS), "block")
             .groupBy("block").applyInPandas(count, "bucket long, owners binary, shingles binary, counts binary"))
 
 
