@@ -4,15 +4,18 @@ Documents longer than a sequence are cut; everything else stays whole.  Pieces a
 groups of some thousand sequences, large enough to fill nearly every sequence exactly and small
 enough for one task.  Within a group, bin completion takes the largest piece left and searches
 the undominated sets of pieces that fill the rest of its sequence, starting from the best fit
-and stopping at the first set without waste.
+and stopping at the first set without waste.  If that leaves more sequences than the tokens need,
+it goes back and branches into other fillings, as long as their waste stays below that of the
+best packing so far.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from random import Random
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,8 @@ from leadtime.session import ensure_checkpoint_dir
 #: Documents encoded at once.
 ROWS = 500
 END_OF_TEXT = 1
+#: Other branches followed when the best-fit packing has sequences to spare.
+BRANCHES = 6
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 4096,
@@ -54,13 +59,15 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 4096,
         cut, "row_key long, doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(room: int, lengths: int, left: dict[int, int], max_nodes: int = 2000) -> list[int]:
+def best_filling(room: int, lengths: int, left: dict[int, int], start: int | None = None,
+                 max_nodes: int = 2000) -> list[int]:
     """The lengths that leave the least of ``room`` unused.
 
     ``lengths`` has a bit for each available length and ``left`` their numbers.  The first
     descent takes the largest that fits each time: the best-fit solution that others must beat.
     A shorter piece in its place is only tried while another piece fits beside it; otherwise
-    the longer one dominates it.  After ``max_nodes`` steps the best filling so far is taken.
+    the longer one dominates it.  With ``start`` the first piece has at most this length and may be
+    followed by longer ones: another branch.  After ``max_nodes`` steps the best filling so far is taken.
     """
     best: list[int] = []
     waste, nodes = room, 0
@@ -70,43 +77,78 @@ def best_filling(room: int, lengths: int, left: dict[int, int], max_nodes: int =
         nonlocal best, waste, nodes
         if room < waste:
             best, waste = chosen, room
-        length = (lengths & ((1 << (min(room, most) + 1)) - 1)).bit_length() - 1
-        first = True
-        while length > 0 and waste and nodes < max_nodes and (first or room - length >= smallest):
+        length = min(room, most)
+        while waste and nodes < max_nodes:
+            length = (lengths & ((1 << (length + 1)) - 1)).bit_length() - 1
+            if length <= 0:
+                break
             if chosen.count(length) < left[length]:
                 nodes += 1
-                search(room - length, length, [*chosen, length])
-                first = False
-            length = (lengths & ((1 << length) - 1)).bit_length() - 1
+                search(room - length, length if start is None else room, [*chosen, length])
+                # Shorter ones only where another piece fits beside them.
+                length = min(length - 1, max(room - smallest, 0))
+            else:
+                length -= 1
 
-    search(room, room, [])
+    search(room, room if start is None else start, [])
     return best
 
 
+def fillings(lengths: list[int], capacity: int, most_waste: int | None = None, draw: Random | None = None
+             ) -> list[list[int]] | None:
+    """The lengths in each bin, or None once more than ``most_waste`` is left unused.
+
+    The largest length left opens each bin.  Without ``draw`` the best fit completes it; with it the
+    search begins at a random length, which spares the short pieces that best fit uses up early.
+    """
+    left = Counter(lengths)
+    available = sum(1 << length for length in left)
+    bins, waste = [], 0
+
+    def take(length: int) -> None:
+        nonlocal available
+        left[length] -= 1
+        if not left[length]:
+            available ^= 1 << length
+
+    while available:
+        largest = available.bit_length() - 1
+        take(largest)
+        room, filling = capacity - largest, []
+        smallest = (available & -available).bit_length() - 1 if available else 0
+        for _ in range(4 if draw else 1):
+            found = best_filling(room, available, left, draw and draw.randint(min(smallest, room), room), 300 if draw else 2000)
+            filling = max(filling, found, key=sum)
+            if sum(filling) == room:
+                break
+        for length in filling:
+            take(length)
+        bins.append([largest, *filling])
+        # What the last bin leaves is no loss.
+        waste += room - sum(filling) if available else 0
+        if most_waste is not None and waste > most_waste:
+            return None
+    return bins
+
+
 def pack_lengths(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
     """The bin and the offset in it of each item, for items of 1 to ``capacity``."""
+    total = sum(lengths)
+    best = fillings(lengths, capacity)
+    for branch in range(BRANCHES):
+        if (len(best) - 1) * capacity < total:
+            break
+        # One bin fewer has room for this much waste, its last bin's included.
+        best = fillings(lengths, capacity, (len(best) - 1) * capacity - total, Random(branch)) or best
     items = defaultdict(list)
     for i, length in enumerate(lengths):
         items[length].append(i)
-    left = {length: len(found) for length, found in items.items()}
-    available = sum(1 << length for length in items)
     placed: list[tuple[int, int]] = [(0, 0)] * len(lengths)
-    number = 0
-    while available:
-        largest = available.bit_length() - 1
-        left[largest] -= 1
-        if not left[largest]:
-            available ^= 1 << largest
-        filling = best_filling(capacity - largest, available, left)
-        for length in filling:
-            left[length] -= 1
-            if not left[length]:
-                available ^= 1 << length
+    for number, filling in enumerate(best):
         offset = 0
-        for length in [largest, *filling]:
+        for length in filling:
             placed[items[length].pop()] = (number, offset)
             offset += length
-        number += 1
     return placed
 
 

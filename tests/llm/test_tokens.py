@@ -108,6 +108,25 @@ def test_fillings_beat_best_fit():
     assert max(number for number, _ in placed) + 1 == 4
 
 
+def test_pieces_of_similar_length_fill_sequences():
+    draw = random.Random(0)
+    lengths = []
+    for _ in range(1000):
+        one, other = draw.randint(1265, 1465), draw.randint(1265, 1465)
+        lengths += [one, other, 4096 - one - other]
+    placed = packing.pack_lengths(lengths, 4096)
+    ends = sorted((number, offset, offset + length) for (number, offset), length in zip(placed, lengths))
+    assert ends[-1][0] + 1 < 1040
+    for (number, _, end), (following, start, last) in zip([(-1, 0, 0), *ends], ends):
+        assert start == (end if number == following else 0) and last <= 4096
+
+
+def test_branches_end_with_their_waste():
+    assert packing.fillings([6, 6, 6], 10, most_waste=7, draw=random.Random(0)) is None
+    assert packing.fillings([6, 6, 6], 10, most_waste=8, draw=random.Random(0)) == [[6], [6], [6]]
+    assert packing.pack_lengths([], 10) == []
+
+
 def brute_top(vectors, queries, k):
     out = []
     for q in queries:
