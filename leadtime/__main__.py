@@ -14,10 +14,13 @@ import argparse
 import sys
 
 from leadtime.model import jobs as model_jobs
-from leadtime.plans import explore, kpis, monitor, prepare, profile, requests
+from leadtime.model import promises, retraining
+from leadtime.plans import (cities, explore, features, history, kpis, monitor, prepare, profile, requests, reviews,
+                            service)
 from leadtime.streaming import requests as request_streams
 
-JOB_MODULES = (prepare, explore, profile, monitor, kpis, requests, model_jobs, request_streams)
+JOB_MODULES = (prepare, explore, profile, monitor, kpis, cities, service, features, history, reviews, requests,
+               model_jobs, promises, retraining, request_streams)
 
 
 # Stream jobs return a DataFrame of their sink, or the running queries.

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from leadtime.model import jobs as model_jobs
-from leadtime.plans import cities, explore, features, kpis, monitor, profile
+from leadtime.plans import cities, explore, features, history, kpis, monitor, profile, reviews
 
 CASES = [
     (explore.delivery_time_histogram, explore.DELIVERY_TIME_HISTOGRAM_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (kpis.late_delivery_drivers, kpis.LATE_DELIVERY_DRIVERS_SQL),
     (cities.city_service_report, cities.CITY_SERVICE_REPORT_SQL),
     (features.build_order_features, features.ORDER_FEATURES_SQL),
+    (history.build_purchase_time_features, history.PURCHASE_TIME_FEATURES_SQL),
+    (history.delivery_share_by_day, history.DELIVERY_SHARE_BY_DAY_SQL),
+    (reviews.find_hidden_complaints, reviews.HIDDEN_COMPLAINTS_SQL),
 ]
 
 
