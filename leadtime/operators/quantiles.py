@@ -17,9 +17,13 @@ one aggregation buffer.  That is fine for a small value domain, such as whole da
    fails the check falls back to its whole value range, so results stay exact; with
    rank error at most n / accuracy and brackets 3 / accuracy wide, that can only
    happen for groups of fewer than about accuracy / 2 values, which are cheap to rank;
-4. only the values inside the brackets are ranked with a window, partitioned by
-   (group, target), so each window holds about ``6 n / accuracy`` values instead of a
-   whole group.
+4. a bracket holds about ``6 n / accuracy`` values.  In large tables, where more than
+   ``max_window`` of them are distinct, it is cut into a thousand slices of similar size, and
+   counting the values of each slice tells which one or two hold the target ranks.  At a
+   trillion values of one group about a million are left.  Planning this takes seconds, so
+   tables of few files go without, with the same result;
+5. only the values inside the brackets are ranked with a window, partitioned by
+   (group, target).
 
 The per-group brackets (one row per group) are joined back to the value counts without
 a hint: adaptive execution measures them and broadcasts them when small, which keeps a
@@ -35,6 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _INF = float("inf")
+SLICES = 1000
+MANY_FILES = 100
 
 
 def _value_col(df: DataFrame, value) -> Column:
@@ -62,7 +68,8 @@ def _ranks(n: Column, p: float) -> tuple[Column, Column]:
 
 def exact_quantiles(df: DataFrame, value, probs: dict[str, float], by=(),
                     small_domain: bool = False, accuracy: int = 10_000,
-                    extra_aggs: dict | None = None) -> DataFrame:
+                    extra_aggs: dict | None = None, max_window: int = 1_000_000,
+                    large: bool | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group holding at least one non-NULL, non-NaN value: the ``by``
@@ -70,6 +77,9 @@ def exact_quantiles(df: DataFrame, value, probs: dict[str, float], by=(),
     ``extra_aggs`` maps output names to aggregate functions of the column ``_v`` (the
     cleaned value), computed in the same grouped pass, for example
     ``{"mean": F.avg("_v")}``.
+
+    ``large`` says whether brackets may hold too many values for one task; by default that is
+    so for input of over a hundred files.  Set it for checkpointed rows, whose files aren't known.
     """
     by = list(by)
     names = list(probs)
@@ -79,11 +89,35 @@ def exact_quantiles(df: DataFrame, value, probs: dict[str, float], by=(),
         aggs = [F.count(F.lit(1)).alias("n")] + [
             F.percentile("_v", F.lit(probs[k])).alias(k) for k in names]
         return vals.groupBy(*by).agg(*aggs, *extra)
-    return _bracketed_quantiles(vals, probs, by, accuracy, extra)
+    if large is None:
+        large = len(df.inputFiles()) > MANY_FILES
+    return _bracketed_quantiles(vals, probs, by, accuracy, extra, max_window if large else None)
+
+
+def _narrowed(counts: DataFrame, brackets: DataFrame, key: list[str]) -> DataFrame:
+    """``brackets`` cut down to the slices of their values that hold the target ranks.
+
+    Slices are bounded by approximate quantiles, but their values are counted exactly.
+    """
+    target = [*key, "t"]
+    inside = counts.join(brackets, key).where(F.col("_v").between(F.col("lo"), F.col("hi")))
+    edges = inside.groupBy(*target).agg(F.percentile_approx(
+        "_v", F.array(*[F.lit(i / SLICES) for i in range(1, SLICES)]), 10 * SLICES).alias("_edges"))
+    slices = (inside.join(edges, target)
+              .withColumn("_slice", F.size(F.filter("_edges", lambda edge: edge < F.col("_v"))))
+              .groupBy(*target, "_slice").agg(F.sum("_c").alias("_size"), F.min("_v").alias("_first"),
+                                              F.max("_v").alias("_last")))
+    up_to = Window.partitionBy(*target).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = slices.withColumn("_end", F.sum("_size").over(up_to)).join(brackets, target)
+    start, end = F.col("base") + F.col("_end") - F.col("_size"), F.col("base") + F.col("_end")
+    kept = [c for c in brackets.columns if c not in (*target, "lo", "hi", "base")]
+    return ends.where((end >= F.col("r1")) & (start < F.col("r2"))).groupBy(*target).agg(
+        F.min("_first").alias("lo"), F.max("_last").alias("hi"), F.min(start).alias("base"),
+        *[F.first(c).alias(c) for c in kept])
 
 
 def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str],
-                         accuracy: int, extra: list | None = None) -> DataFrame:
+                         accuracy: int, extra: list, max_window: int | None) -> DataFrame:
     names = list(probs)
     delta = 3.0 / accuracy
     key = by if by else ["_g"]
@@ -97,7 +131,7 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
     raw_stats = vals.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_a"),
-        *(extra or []))
+        *extra)
     # One row per group: its figures travel with the brackets, so the input isn't read again for them.
     figures = ["n", *[c for c in raw_stats.columns if c not in (*key, "n", "_a")]]
     bracket_cols = []
@@ -119,7 +153,10 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
         *[F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), F.col("_c")).otherwise(0)).alias(f"_below{i}")
           for i in range(len(names))],
         *[F.sum(F.when(F.col("_v") <= F.col(f"_hi{i}"), F.col("_c")).otherwise(0)).alias(f"_upto{i}")
-          for i in range(len(names))])
+          for i in range(len(names))],
+        *[F.count_if(F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))).alias(f"_held{i}")
+          for i in range(len(names))],
+        F.count(F.lit(1)).alias("_distinct"))
 
     targets = []
     for i in range(len(names)):
@@ -129,9 +166,13 @@ def _bracketed_quantiles(vals: DataFrame, probs: dict[str, float], by: list[str]
             F.when(ok, F.col(f"_lo{i}")).otherwise(F.lit(-_INF)).alias("lo"),
             F.when(ok, F.col(f"_hi{i}")).otherwise(F.lit(_INF)).alias("hi"),
             F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).cast("bigint").alias("base"),
-            F.col(f"_r1_{i}").alias("r1"), F.col(f"_r2_{i}").alias("r2")))
+            F.col(f"_r1_{i}").alias("r1"), F.col(f"_r2_{i}").alias("r2"),
+            F.when(ok, F.col(f"_held{i}")).otherwise(F.col("_distinct")).alias("held")))
     brackets = checked.select(*key, *figures, F.explode(F.array(*targets)).alias("b")).select(
         *key, *figures, "b.*")
+    if max_window is not None:
+        fits = F.col("held") <= max_window
+        brackets = brackets.where(fits).unionByName(_narrowed(counts, brackets.where(~fits), key))
 
     cand = counts.join(brackets, key).where(F.col("_v").between(F.col("lo"), F.col("hi")))
     w = (Window.partitionBy(*key, "t").orderBy("_v")

@@ -95,6 +95,21 @@ def test_bracketed_quantiles_match_sorting(spark, n):
                 assert got[g][k] == pytest.approx(brute(xs, p)), (g, k, small)
 
 
+def test_wide_brackets_are_narrowed(spark):
+    """Few groups of many values, with heavy repeats in one, give the quantiles of a plain sort."""
+    df = spark.range(60_000).selectExpr(
+        "id % 3 AS g", "CASE WHEN id % 3 = 0 AND id % 5 < 3 THEN 7.5 ELSE (id * 7919 % 60013) / 8 END AS v")
+    probs = {"least": 0.0, "low": 0.001, "middle": 0.5, "high": 0.95, "most": 1.0}
+    found = exact_quantiles(df, "v", probs, ["g"], accuracy=100, max_window=20, large=True)
+    values = df.toPandas().groupby("g")["v"]
+    for row in found.collect():
+        assert row.n == 20_000
+        for name, p in probs.items():
+            assert row[name] == pytest.approx(values.get_group(row.g).quantile(p)), (row.g, name)
+    whole = exact_quantiles(df, "v", {"middle": 0.5}, max_window=20, large=True).first()
+    assert whole.middle == pytest.approx(df.toPandas()["v"].median())
+
+
 def test_approx_quantiles_are_data_values(spark):
     vals = [float(i) for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
