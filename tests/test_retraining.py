@@ -11,8 +11,8 @@ from conftest import rows_multiset
 from leadtime.functions.columns import round_half_even
 from leadtime.model import jobs, retraining
 from leadtime.model import pipeline as mp
-from leadtime.model.promises import open_order_eta, promise_versus_model
-from leadtime.plans.prepare import located_lines, prepare_delivery_dataset
+from leadtime.model.promises import calibrate_delivery_windows, open_order_eta, promise_versus_model
+from leadtime.plans.prepare import located_lines, prepare_delivery_dataset, train_valid_tables
 from leadtime.sources.tables import read_source
 
 SMALL = {"max_iter": 2, "max_depth": 2}
@@ -82,3 +82,27 @@ def test_promises(spark, sf01, scratch_root):
         eta = bought + dt.timedelta(days=max(found)[1]) if found else None
         assert (r.scored_lines, r.eta_dt) == (len(found), eta)
         assert r.late_risk == (eta > promised if found else None)
+
+
+def test_delivery_windows(spark, sf01, scratch_root):
+    jobs.train_delivery_model(spark, sf01, **SMALL, root=scratch_root)
+    model = jobs.published_model(spark, sf01, root=scratch_root)
+
+    def errors(rows):
+        scored = model.transform(rows).select("purchase_dt", "delivery_time", "prediction").toPandas()
+        return scored.assign(error=scored["delivery_time"] - scored["prediction"])
+    low, high = errors(train_valid_tables(spark, sf01)[1])["error"].quantile([0.05, 0.95])
+    history = errors(prepare_delivery_dataset(spark, sf01))
+    weeks = calibrate_delivery_windows(spark, sf01, root=scratch_root).collect()
+    assert any(w.num_rows for w in weeks) and any(w.num_rows == 0 for w in weeks)
+    for week in weeks:
+        days = (week.week_start, week.week_start + dt.timedelta(days=6))
+        error = history["error"][history["purchase_dt"].between(*days)]
+        assert week.num_rows == len(error) and (week.low_days, week.high_days) == pytest.approx((low, high))
+        shares = (week.inside_share, week.sooner_share, week.later_share)
+        if len(error):
+            edge = 1e-9
+            assert shares == pytest.approx((error.between(low - edge, high + edge).mean(), (error < low - edge).mean(),
+                                            (error > high + edge).mean())) and sum(shares) == pytest.approx(1)
+        else:
+            assert shares == (None, None, None)
