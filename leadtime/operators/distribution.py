@@ -15,7 +15,7 @@ def _with_key(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def box_stats(df: DataFrame, value: str, by=(), small_domain: bool = False,
-              with_median: bool = True) -> DataFrame:
+              with_median: bool = True, few_groups: bool = False) -> DataFrame:
     """Quartiles, Tukey fences (1.5 IQR), whiskers and outside counts per group.
 
     Output per group holding values: ``by``, ``n``, ``q1``, [``median``,] ``q3``,
@@ -24,13 +24,14 @@ def box_stats(df: DataFrame, value: str, by=(), small_domain: bool = False,
     fence), ``whisker_high`` (largest value <= the upper fence) and ``mean``.
 
     The outside counts and whiskers come from a join of the per-group fences with the
-    value counts, so the raw rows are reduced before the join.
+    value counts, so the raw rows are reduced before the join.  ``few_groups`` promises that the
+    number of groups doesn't grow with the rows.
     """
     by = list(by)
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75} if with_median else {"q1": 0.25, "q3": 0.75}
     src = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    q = exact_quantiles(src, "_v", probs, by, small_domain=small_domain)
+    q = exact_quantiles(src, "_v", probs, by, small_domain=small_domain, few_groups=few_groups)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("lower_fence", F.col("q1") - F.lit(1.5) * iqr).withColumn(
         "upper_fence", F.col("q3") + F.lit(1.5) * iqr)
@@ -38,8 +39,8 @@ def box_stats(df: DataFrame, value: str, by=(), small_domain: bool = False,
     srck, key = _with_key(src, by)
     qk, _ = _with_key(q, by)
     counts = srck.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    if not by:
-        # One row of fences for the whole table: a fixed size, safe to broadcast.
+    if few_groups or not by:
+        # One row of fences per group: a fixed size, safe to broadcast.
         qk = F.broadcast(qk)
     joined = counts.join(qk.select(*key, "lower_fence", "upper_fence"), key)
     inside = F.col("_v").between(F.col("lower_fence"), F.col("upper_fence"))
@@ -57,9 +58,10 @@ def box_stats(df: DataFrame, value: str, by=(), small_domain: bool = False,
     return out
 
 
-def tukey_fences(df: DataFrame, value: str, by=(), small_domain: bool = False) -> DataFrame:
+def tukey_fences(df: DataFrame, value: str, by=(), small_domain: bool = False,
+                 few_groups: bool = False) -> DataFrame:
     """q1, q3, fences and strictly-outside counts per group."""
-    return box_stats(df, value, by, small_domain=small_domain, with_median=False).select(
+    return box_stats(df, value, by, small_domain=small_domain, with_median=False, few_groups=few_groups).select(
         *by, "n", "q1", "q3", "lower_fence", "upper_fence", "below", "above")
 
 

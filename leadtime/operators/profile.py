@@ -164,7 +164,7 @@ def numeric_summary(tables: dict[str, DataFrame]) -> DataFrame:
         long = long.unionByName(p)
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     by = ["table_name", "column_name"]
-    stats = exact_quantiles(long, "value", {"median": 0.5}, by, extra_aggs={
+    stats = exact_quantiles(long, "value", {"median": 0.5}, by, few_groups=True, extra_aggs={
         "min": F.min("_v"), "mean": F.avg("_v"), "max": F.max("_v")})
     names = spark.createDataFrame(catalog, "table_name string, column_name string")
     return names.join(stats, by, "left").select(*by, "min", "mean", "median", "max")

@@ -181,7 +181,7 @@ def exploration_outlier_report(spark: SparkSession, source_dir: str) -> DataFram
     """
     explore = build_exploration_dataset(spark, source_dir)
     long = long_values(explore, ["delivery_time", "price", "customer_lat", "customer_lng"])
-    return tukey_fences(long, "value", ["column_name"]).select(
+    return tukey_fences(long, "value", ["column_name"], few_groups=True).select(
         "column_name", "q1", "q3", "lower_fence", "upper_fence", "below", "above")
 
 
@@ -193,7 +193,7 @@ def exploration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     numeric = [f.name for f in explore.schema.fields
                if f.dataType.simpleString() in ("int", "bigint", "double")]
     long = long_values(explore, numeric).where(F.col("value").isNotNull())
-    stats = exact_quantiles(long, "value", {"median": 0.5}, ["column_name"], extra_aggs={
+    stats = exact_quantiles(long, "value", {"median": 0.5}, ["column_name"], few_groups=True, extra_aggs={
         "min": F.min("_v"), "mean": F.avg("_v"), "max": F.max("_v")}).drop("n")
     return counts.join(stats, "column_name", "left").select(
         "column_name", "data_type", "non_null", "missing", "distinct_values", "row_count",

@@ -106,7 +106,7 @@ def timestamp_summary(spark: SparkSession, source_dir: str,
     orders = read_source(spark, source_dir, "shop_orders")
     micros = orders.select(*[wall_clock_micros(parse_timestamp(c)).alias(c) for c in columns])
     long = long_values(micros, list(columns), value_type="double").where(F.col("value").isNotNull())
-    qs = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"],
+    qs = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["column_name"], few_groups=True,
                          extra_aggs={"mean": F.avg("_v"), "min": F.min("_v"), "max": F.max("_v")})
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     joined = names.join(qs, "column_name", "left")
@@ -139,7 +139,7 @@ def coordinate_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame
         F.struct(F.lit("geolocation_lng").alias("column_name"), F.col("geolocation_lng").alias("value"))
     )).alias("r")).select("geolocation_state", "r.*")
     by = ["geolocation_state", "column_name"]
-    fences = tukey_fences(long, "value", by)
+    fences = tukey_fences(long, "value", by, few_groups=True)
     rows = long.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(fences.drop("n"), by, "left").select(
         *by, F.col("rows").cast("bigint").alias("n"), "q1", "q3", "lower_fence", "upper_fence",

@@ -38,7 +38,8 @@ def request_latency_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = rows.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("seconds").isNull()).alias("unanswered"),
         F.max("seconds").alias("max_seconds"))
-    quantiles = exact_quantiles(rows, "seconds", {"median_seconds": 0.5, "p95_seconds": 0.95}, ["week_start"])
+    quantiles = exact_quantiles(rows, "seconds", {"median_seconds": 0.5, "p95_seconds": 0.95}, ["week_start"],
+                                few_groups=True)
     return counts.join(quantiles, "week_start", "left").select(
         "week_start", "requests", "unanswered", "median_seconds", "p95_seconds", "max_seconds")
 
@@ -86,7 +87,7 @@ def fulfilment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
     figures = rows.groupBy(*key).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("hours") < 0).alias("negative"),
         F.avg("hours").alias("mean_hours"), F.when(varies, correlation).alias("corr_with_total"))
-    quantiles = exact_quantiles(rows, "hours", {"median_hours": 0.5, "p95_hours": 0.95}, key)
+    quantiles = exact_quantiles(rows, "hours", {"median_hours": 0.5, "p95_hours": 0.95}, key, few_groups=True)
     return figures.join(quantiles, key).select(
         *key, "orders", "negative", "mean_hours", "median_hours", "p95_hours", "corr_with_total")
 

@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from conftest import rows_multiset
+from leadtime.operators.profile import numeric_summary
 from leadtime.plans import monitor, prepare
 
 
@@ -40,3 +43,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_column_values_stay_spread_in_numeric_summary(spark):
+    """Only the last join, of one row per column, goes by the column's name."""
+    rows = spark.range(2000).selectExpr("id AS a", "id / 7.0D AS b")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = numeric_summary({"t": rows})
+        assert _plan(found).count("SortMergeJoin") == 1
+        assert {r.column_name: r.median for r in found.collect()} == {"a": 999.5, "b": pytest.approx(999.5 / 7)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
