@@ -9,6 +9,7 @@ import re
 import pytest
 
 from conftest import rows_multiset
+from leadtime.model.pipeline import fit_features
 from leadtime.operators.profile import numeric_summary
 from leadtime.plans import monitor, prepare
 
@@ -56,3 +57,12 @@ def test_column_values_stay_spread_in_numeric_summary(spark):
         assert {r.column_name: r.median for r in found.collect()} == {"a": 999.5, "b": pytest.approx(999.5 / 7)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_training_rows_are_joined_before_they_are_dealt_to_few_tasks(spark):
+    rows = spark.range(300).selectExpr("CAST(id % 9 AS INT) AS seller_zip_code_prefix", "id / 10.0D AS customer_lat",
+                                       "-id / 10.0D AS customer_lng", "id % 20 AS delivery_time")
+    _, training = fit_features(rows)
+    plan = _plan(training)
+    assert plan.index("Exchange") < plan.index("Join")
+    assert training.count() == 300
