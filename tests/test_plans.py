@@ -9,7 +9,7 @@ import re
 import pytest
 
 from conftest import rows_multiset
-from leadtime.model.pipeline import fit_features
+from leadtime.model.pipeline import fit_features, store_for_boosting
 from leadtime.operators.profile import numeric_summary
 from leadtime.plans import monitor, prepare
 
@@ -66,3 +66,6 @@ def test_training_rows_are_joined_before_they_are_dealt_to_few_tasks(spark):
     plan = _plan(training)
     assert plan.index("Exchange") < plan.index("Join")
     assert training.count() == 300
+    stored = store_for_boosting(training)  # each of the many boosting jobs starts from the finished rows
+    assert "Join" not in _plan(stored) and "Exchange" not in _plan(stored)
+    assert rows_multiset(stored.collect()) == rows_multiset(training.collect())
